@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a DuckDB result or with expected rows."""
 
+import datetime
 import math
 
 import duckdb
@@ -28,6 +29,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if hasattr(v, "item"):
