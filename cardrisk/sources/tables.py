@@ -90,4 +90,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_file(spark, path):
+        # A table delivered as one file: watch its folder for that file name.
+        folder, _, file_name = path.rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
