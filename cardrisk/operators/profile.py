@@ -103,17 +103,20 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
 def approx_distinct_counts(raw: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """HyperLogLog++ distinct counts; columns estimated under ``exact_below`` are recounted exactly.
 
-    The recount only groups columns whose distinct set is small, so its
-    shuffle is bounded whatever the table size.
+    Columns are unpivoted to (column, value) so each column's sketch is its
+    own small aggregate buffer. The recount only groups columns whose distinct
+    set is small, so its shuffle is bounded whatever the table size.
     """
     df = _nan_as_null(raw)
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols]).first()
-    small = [c for c in cols if est[c] < exact_below]
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "v").filter(
+        F.col("v").isNotNull())
+    est = {r["column"]: r["n"] for r in long.groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("n")).collect()}
+    small = [c for c in cols if est.get(c, 0) < exact_below]
     exact = {}
     if small:
-        long = df.select(*[F.col(c).cast("string").alias(c) for c in small]).unpivot([], small, "column", "v")
-        for r in long.filter(F.col("v").isNotNull()).groupBy("column").agg(F.count_distinct("v").alias("n")).collect():
+        sub = long.filter(F.col("column").isin(small))
+        for r in sub.groupBy("column").agg(F.count_distinct("v").alias("n")).collect():
             exact[r["column"]] = r["n"]
     rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in cols]
     return df.sparkSession.createDataFrame(rows, "column string, n_distinct_approx bigint")
@@ -302,31 +305,31 @@ def hourly_fraud_rate(df: DataFrame) -> DataFrame:
     )
 
 
+def pairwise_corr(df: DataFrame, pairs: Sequence[tuple]) -> DataFrame:
+    """(a, b, corr, n) per column pair, over rows where both are present.
+
+    Each row is exploded into the pairs and one small ``corr`` aggregate runs
+    per pair; the partial aggregate sits right after the explode, so only
+    pairs x tasks rows are shuffled. A constant side gives NULL.
+    """
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = df.select(F.explode(entries).alias("e")).select("e.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    g = long.groupBy("a", "b").agg(F.corr(F.when(both, F.col("x")), F.when(both, F.col("y"))).alias("corr"),
+                                   F.count_if(both).alias("n"))
+    return g.select("a", "b", F.when(F.col("n") >= 2, nan_to_null("corr")).alias("corr"), F.col("n").cast("long"))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = ["Time"] + [f"V{i}" for i in range(1, 20)]) -> DataFrame:
-    """Pearson correlation of every ordered pair, over rows where both are present.
+    """Pearson correlation of every ordered pair (diagonal included), over rows where both are present.
 
-    One wide aggregate computes each unordered pair once (with its pairwise
-    count); the result is mirrored to ordered pairs.
+    Each unordered pair is computed once and mirrored.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            pairs.append((a, b))
-            k = len(pairs) - 1
-            aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"c{k}"))
-            aggs.append(F.count_if(both).alias(f"n{k}"))
-    one = df.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{k}").alias("corr"), F.col(f"n{k}").alias("n")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(f"c{k}").alias("corr"), F.col(f"n{k}").alias("n")))
-    out = one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    # Spark returns NaN where the variance is zero; a constant side has no correlation.
-    return out.select("a", "b", F.when(F.col("n") >= 2, nan_to_null("corr")).alias("corr"), F.col("n").cast("long"))
+    g = pairwise_corr(df, [(a, b) for i, a in enumerate(cols) for b in cols[i:]])
+    mirrored = g.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr", "n")
+    return g.unionByName(mirrored)
 
 
 def target_correlation(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS, label: str = "Class", top: int = 20) -> DataFrame:

@@ -85,7 +85,7 @@ def _brute_force_alerts(log: pd.DataFrame) -> set:
     return episodes
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_sustained_alerts_match_brute_force(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     log = pd.read_parquet(f"{d}/scoring_log.parquet")
