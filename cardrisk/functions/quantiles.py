@@ -43,20 +43,26 @@ def exact_quantiles(
     """
     keys = list(keys)
     spark = df.sparkSession
-    vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.groupBy(*keys).agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    key_fields = [f for f in vals.schema.fields if f.name in keys]
-    out_schema = T.StructType(key_fields + [T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    if not stats:
-        return spark.createDataFrame([], out_schema)
-    if max(r["n"] for r in stats) <= local_limit:
-        arr = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]))
-        got = vals.groupBy(*keys).agg(arr.alias("qs"))
-        probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-        return got.select(
-            *keys, F.explode(F.arrays_zip(probs_arr.alias("q"), F.col("qs").alias("value"))).alias("z")
-        ).select(*keys, F.col("z.q").alias("q"), F.col("z.value").alias("value"))
-    return _select_ranks(vals, keys, key_fields, stats, probs, bins, final_limit, out_schema)
+    # Several passes read the values: keep them for the duration of the computation only.
+    vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull()).persist()
+    try:
+        stats = vals.groupBy(*keys).agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        key_fields = [f for f in vals.schema.fields if f.name in keys]
+        out_schema = T.StructType(key_fields + [T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())])
+        if not stats:
+            return spark.createDataFrame([], out_schema)
+        if max(r["n"] for r in stats) <= local_limit:
+            arr = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]))
+            got = vals.groupBy(*keys).agg(arr.alias("qs"))
+            probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+            rows = got.select(
+                *keys, F.explode(F.arrays_zip(probs_arr.alias("q"), F.col("qs").alias("value"))).alias("z")
+            ).select(*keys, F.col("z.q").alias("q"), F.col("z.value").alias("value")).collect()
+            # groups x quantiles rows: a bounded result, handed back as a small table.
+            return spark.createDataFrame([tuple(r) for r in rows], out_schema)
+        return _select_ranks(vals, keys, key_fields, stats, probs, bins, final_limit, out_schema)
+    finally:
+        vals.unpersist()
 
 
 def _select_ranks(vals, keys, key_fields, stats, probs, bins, final_limit, out_schema):
