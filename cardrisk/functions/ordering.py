@@ -46,3 +46,28 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str, n
     j = with_b.join(F.broadcast(offsets), keys + ["__b"])
     wr = Window.partitionBy(*keys, "__b").orderBy(order, tiebreak)
     return j.withColumn(out, (F.col("__off") + F.row_number().over(wr) - 1).cast("long")).drop("__b", "__off")
+
+
+def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "pos",
+                     partitions: int | None = None) -> DataFrame:
+    """0-based position of each row within ``keys`` in ``order`` (values assumed distinct within a group).
+
+    A range-partitioned sort spreads every group over many tasks. Each row's
+    index inside its sorted partition, plus the number of rows of the same
+    group in earlier partitions (a partitions x groups table), gives its
+    position; no task ever holds a whole group.
+    """
+    keys, order = list(keys), list(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    # The partition and index must be read from one materialised copy: a second evaluation of the
+    # range partitioning could draw different bounds.
+    s = s.withColumn("__pid", F.spark_partition_id()).withColumn(
+        "__idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).checkpoint()
+    per = s.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first"))
+    w = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = per.select("__pid", *keys, "__first", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    # offs has partitions x groups rows: bounded, broadcast back to every row.
+    j = s.join(F.broadcast(offs), ["__pid", *keys])
+    return j.withColumn(out, (F.col("__off") + F.col("__idx") - F.col("__first")).cast("long")).drop(
+        "__pid", "__idx", "__first", "__off")

@@ -61,3 +61,13 @@ def test_sample_and_summary_match_reference_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_frames_match(s.sample_rows(spark, d), duck(d, s.SAMPLE_ROWS_SQL), ["txn_id"])
     assert_frames_match(s.split_summary(spark, d), duck(d, s.SPLIT_SUMMARY_SQL), ["split"])
+
+
+def test_sorted_positions_equal_a_plain_sort(spark):
+    from cardrisk.functions.ordering import sorted_positions
+
+    df = spark.range(3000).select((F.col("id") % 3).alias("g"), (F.sin(F.col("id")) * 1000).alias("x"))
+    got = {(r["g"], r["x"]): r["pos"] for r in sorted_positions(df, ["g"], ["x"], partitions=7).collect()}
+    for g in range(3):
+        xs = sorted(x for (gg, x) in got if gg == g)
+        assert [got[(g, x)] for x in xs] == list(range(len(xs)))
