@@ -310,3 +310,24 @@ SELECT comparison, feature, round(psi, 6) AS psi,
   CASE WHEN round(psi, 6) >= 0.2 THEN 'high' WHEN round(psi, 6) >= 0.1 THEN 'mild' ELSE 'stable' END AS level,
   round(psi, 6) > 0.2 AS drifted FROM ps
 """
+
+
+CHAMPION_CHALLENGER_COMPARE_SQL = WITH_HISTORY + """
+, both_ids AS (SELECT txn_id FROM scored WHERE split = 'test' AND model_version IN ('3.1.0', '3.2.0-rc1')
+               GROUP BY txn_id HAVING count(DISTINCT model_version) = 2),
+cs AS (SELECT s.* FROM scored s JOIN both_ids USING (txn_id) WHERE split = 'test' AND model_version IN ('3.1.0', '3.2.0-rc1')),
+ds AS (SELECT model_version, probability AS s, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+       FROM cs GROUP BY ALL),
+cu AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         coalesce(sum(neg) OVER (PARTITION BY model_version ORDER BY s ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+       FROM ds WINDOW w AS (PARTITION BY model_version ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+rk AS (SELECT model_version, sum(pos) + sum(neg) AS n, sum(pos) AS P,
+         CASE WHEN sum(pos) > 0 THEN sum(pos * tp / (tp + fp)) / sum(pos) END AS ap,
+         CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+       FROM cu GROUP BY model_version),
+a AS (SELECT * FROM rk WHERE model_version = '3.1.0'), b AS (SELECT * FROM rk WHERE model_version = '3.2.0-rc1')
+SELECT coalesce((SELECT n FROM a), 0) AS n, coalesce((SELECT P FROM a), 0) AS positives,
+  (SELECT auc FROM a) AS auc_champion, (SELECT auc FROM b) AS auc_challenger, (SELECT ap FROM a) AS ap_champion,
+  (SELECT ap FROM b) AS ap_challenger, (SELECT auc FROM b) - (SELECT auc FROM a) AS auc_delta,
+  (SELECT ap FROM b) - (SELECT ap FROM a) AS ap_delta
+"""

@@ -240,8 +240,18 @@ def align_features(spark: SparkSession, data_dir: str, version: str | None = Non
         return df.select("txn_id", F.lit(1).alias("position"), F.lit("").alias("feature"), F.lit(0.0).alias("value")).limit(0)
     entries = [
         F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("feature"),
-                 (F.col(n).cast("double") if n in df.columns else F.lit(0.0)).alias("value"))
+                 (F.col(n).try_cast("double") if n in df.columns else F.lit(0.0)).alias("value"))
         for i, n in enumerate(names)
     ]
     return df.select("txn_id", F.explode(F.array(*entries)).alias("e")).select(
         "txn_id", F.col("e.position").cast("int").alias("position"), "e.feature", "e.value")
+
+
+ALIGN_FEATURES_SQL = WITH_HISTORY + """
+, v AS (SELECT feature_names FROM model_versions WHERE stage = 'production' ORDER BY trained_at DESC, model_version DESC LIMIT 1),
+f AS (SELECT unnest(feature_names) AS feature, generate_subscripts(feature_names, 1) AS position FROM v)
+SELECT L.txn_id, CAST(f.position AS INTEGER) AS position, f.feature,
+  CASE f.feature WHEN 'txn_id' THEN CAST(L."txn_id" AS DOUBLE) WHEN 'Time' THEN CAST(L."Time" AS DOUBLE) WHEN 'V1' THEN CAST(L."V1" AS DOUBLE) WHEN 'V2' THEN CAST(L."V2" AS DOUBLE) WHEN 'V3' THEN CAST(L."V3" AS DOUBLE) WHEN 'V4' THEN CAST(L."V4" AS DOUBLE) WHEN 'V5' THEN CAST(L."V5" AS DOUBLE) WHEN 'V6' THEN CAST(L."V6" AS DOUBLE) WHEN 'V7' THEN CAST(L."V7" AS DOUBLE) WHEN 'V8' THEN CAST(L."V8" AS DOUBLE) WHEN 'V9' THEN CAST(L."V9" AS DOUBLE) WHEN 'V10' THEN CAST(L."V10" AS DOUBLE) WHEN 'V11' THEN CAST(L."V11" AS DOUBLE) WHEN 'V12' THEN CAST(L."V12" AS DOUBLE) WHEN 'V13' THEN CAST(L."V13" AS DOUBLE) WHEN 'V14' THEN CAST(L."V14" AS DOUBLE) WHEN 'V15' THEN CAST(L."V15" AS DOUBLE) WHEN 'V16' THEN CAST(L."V16" AS DOUBLE) WHEN 'V17' THEN CAST(L."V17" AS DOUBLE) WHEN 'V18' THEN CAST(L."V18" AS DOUBLE) WHEN 'V19' THEN CAST(L."V19" AS DOUBLE) WHEN 'V20' THEN CAST(L."V20" AS DOUBLE) WHEN 'V21' THEN CAST(L."V21" AS DOUBLE) WHEN 'V22' THEN CAST(L."V22" AS DOUBLE) WHEN 'V23' THEN CAST(L."V23" AS DOUBLE) WHEN 'V24' THEN CAST(L."V24" AS DOUBLE) WHEN 'V25' THEN CAST(L."V25" AS DOUBLE) WHEN 'V26' THEN CAST(L."V26" AS DOUBLE) WHEN 'V27' THEN CAST(L."V27" AS DOUBLE) WHEN 'V28' THEN CAST(L."V28" AS DOUBLE) WHEN 'Amount' THEN CAST(L."Amount" AS DOUBLE) WHEN 'Class' THEN CAST(L."Class" AS DOUBLE) WHEN 'ingest_ts' THEN NULL WHEN 'merchant_id' THEN TRY_CAST(L.merchant_id AS DOUBLE)
+    WHEN 'entry_mode' THEN TRY_CAST(L.entry_mode AS DOUBLE) WHEN 'card_present' THEN TRY_CAST(L.card_present AS DOUBLE) ELSE 0.0 END AS value
+FROM L, f
+"""
