@@ -14,7 +14,7 @@ from cardrisk.functions.columns import CONTENT_COLUMNS, MEASURE_INPUTS, NUMERIC_
 from cardrisk.operators import clean, validate
 from cardrisk.plans.common import history, training_rows
 from cardrisk.session import fresh_dir
-from cardrisk.sources.history import ambiguous_ids, latest_history
+from cardrisk.sources.history import conflicting, kept_latest, latest_per_id
 from cardrisk.sources.reference_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
@@ -31,10 +31,12 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     ``rule_counts`` (failures per validation rule) under ``out_dir``.
     """
     raw = read_table(spark, data_dir, "card_txns")
-    snap = latest_history(raw, with_counts=True).withColumn("valid", validate.is_valid())
+    # One aggregate per txn_id serves both the snapshot and the conflicting ids.
+    per_id = latest_per_id(raw).checkpoint()
+    snap = kept_latest(per_id, with_counts=True).withColumn("valid", validate.is_valid())
     snap.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
     snapshot = spark.read.parquet(f"{out_dir}/snapshot")
-    conflicts = ambiguous_ids(raw).select("txn_id", "ingest_ts", "reason")
+    conflicts = conflicting(per_id).select("txn_id", "ingest_ts", "reason")
     invalid = validate.validate_rows(snapshot).filter(~F.col("valid")).select(
         "txn_id", "ingest_ts", F.concat_ws(",", "errors").alias("reason"))
     conflicts.unionByName(invalid).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

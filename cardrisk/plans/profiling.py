@@ -59,7 +59,7 @@ SELECT min(Time) AS min_time, max(Time) AS max_time, max(Time) / 3600 AS hours,
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.describe_columns(history(spark, data_dir))
+    return prof.describe_columns(history(spark, data_dir).checkpoint())
 
 
 def _long_sql(cols, source="L", extra=""):
@@ -189,7 +189,7 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.box_stats(history(spark, data_dir))
+    return prof.box_stats(history(spark, data_dir).checkpoint())
 
 
 BOX_STATS_SQL = WITH_HISTORY + f"""
@@ -209,7 +209,7 @@ FROM g JOIN f USING (grp, feature) GROUP BY g.grp, g.feature, f.q1, f.median, f.
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.outlier_summary(history(spark, data_dir))
+    return prof.outlier_summary(history(spark, data_dir).checkpoint())
 
 
 OUTLIER_SUMMARY_SQL = WITH_HISTORY + f"""

@@ -28,7 +28,8 @@ def normalise(txns: DataFrame) -> DataFrame:
     return txns.select(*[nan_to_null(c).alias(c) if c in NUMERIC_INPUTS else F.col(c) for c in TXN_COLUMNS])
 
 
-def _latest_per_id(txns: DataFrame) -> DataFrame:
+def latest_per_id(txns: DataFrame) -> DataFrame:
+    """Per txn_id: row count, the latest delivery (max of (ingest_ts, content)) and its lowest twin."""
     content = F.struct(*CONTENT_COLUMNS)
     return normalise(txns).groupBy("txn_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
@@ -43,7 +44,11 @@ def latest_history(txns: DataFrame, with_counts: bool = False) -> DataFrame:
     With ``with_counts`` an ``n_rows`` column gives the number of raw rows that
     carried the id, exact copies included.
     """
-    agg = _latest_per_id(txns)
+    return kept_latest(latest_per_id(txns), with_counts)
+
+
+def kept_latest(agg: DataFrame, with_counts: bool = False) -> DataFrame:
+    """The history rows from a :func:`latest_per_id` aggregate."""
     kept = agg.filter(F.col("hi.c").eqNullSafe(F.col("lo.c")))
     cols = [F.col("txn_id"), F.col("hi.k").alias("ingest_ts")] + [F.col(f"hi.c.{c}").alias(c) for c in CONTENT_COLUMNS]
     if with_counts:
@@ -53,7 +58,11 @@ def latest_history(txns: DataFrame, with_counts: bool = False) -> DataFrame:
 
 def ambiguous_ids(txns: DataFrame) -> DataFrame:
     """``txn_id`` values whose latest deliveries disagree, with a reason, for quarantine."""
-    agg = _latest_per_id(txns)
+    return conflicting(latest_per_id(txns))
+
+
+def conflicting(agg: DataFrame) -> DataFrame:
+    """The ambiguous ids from a :func:`latest_per_id` aggregate."""
     return agg.filter(~F.col("hi.c").eqNullSafe(F.col("lo.c"))).select(
         "txn_id", F.col("hi.k").alias("ingest_ts"), "n_rows", F.lit("conflicting_latest_rows").alias("reason")
     )
