@@ -32,7 +32,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "card_txns")
     # One aggregate per txn_id serves both the snapshot and the conflicting ids.
-    per_id = latest_per_id(raw).checkpoint()
+    per_id = latest_per_id(raw).persist()
     snap = kept_latest(per_id, with_counts=True).withColumn("valid", validate.is_valid())
     snap.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
     snapshot = spark.read.parquet(f"{out_dir}/snapshot")
@@ -41,6 +41,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         "txn_id", "ingest_ts", F.concat_ws(",", "errors").alias("reason"))
     conflicts.unionByName(invalid).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     validate.validation_report(raw).write.mode("overwrite").parquet(f"{out_dir}/rule_counts")
+    per_id.unpersist()
     return snapshot
 
 

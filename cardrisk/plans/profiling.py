@@ -17,6 +17,21 @@ from cardrisk.sources.reference_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 
+def _small_report(spark: SparkSession, source: DataFrame, build) -> DataFrame:
+    """Run a multi-pass report over ``source`` kept in Spark's cache for the duration only.
+
+    The report is bounded by the schema (rows per feature or group), so it is
+    gathered and handed back as a small table before the cache is released.
+    """
+    source = source.persist()
+    try:
+        out = build(source)
+        rows = out.collect()
+        return spark.createDataFrame(rows, out.schema)
+    finally:
+        source.unpersist()
+
+
 def _q(c: str) -> str:
     return f'"{c}"'
 
@@ -59,7 +74,7 @@ SELECT min(Time) AS min_time, max(Time) AS max_time, max(Time) / 3600 AS hours,
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.describe_columns(history(spark, data_dir).checkpoint())
+    return _small_report(spark, history(spark, data_dir), prof.describe_columns)
 
 
 def _long_sql(cols, source="L", extra=""):
@@ -189,7 +204,7 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.box_stats(history(spark, data_dir).checkpoint())
+    return _small_report(spark, history(spark, data_dir), prof.box_stats)
 
 
 BOX_STATS_SQL = WITH_HISTORY + f"""
@@ -209,7 +224,7 @@ FROM g JOIN f USING (grp, feature) GROUP BY g.grp, g.feature, f.q1, f.median, f.
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.outlier_summary(history(spark, data_dir).checkpoint())
+    return _small_report(spark, history(spark, data_dir), prof.outlier_summary)
 
 
 OUTLIER_SUMMARY_SQL = WITH_HISTORY + f"""
