@@ -45,16 +45,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
 
 
-def corrected_skew(n: Column, m2: Column, m3: Column) -> Column:
-    """Bias-corrected sample skewness G1 from n and central moment sums.
-
-    ``m2`` and ``m3`` are sums of squared and cubed deviations. NULL when
-    n < 3 or the values are constant.
-    """
-    g1 = F.try_divide(m3 / n, F.pow(m2 / n, 1.5))
-    return F.when((n >= 3) & (m2 > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
-
-
 def sign_log1p(col: str | Column) -> Column:
     """sign(x) * ln(1 + |x|): a symmetric log that keeps negatives."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.functions.binning import histogram
-from cardrisk.functions.columns import CONTENT_COLUMNS, MEASURE_INPUTS, NUMERIC_INPUTS, TXN_COLUMNS
-from cardrisk.functions.exprs import corrected_skew, hour_of_day, nan_to_null, safe_ratio, sign_log1p
+from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS
+from cardrisk.functions.exprs import hour_of_day, nan_to_null, safe_ratio, sign_log1p
 from cardrisk.functions.quantiles import quantiles_wide, unpivot
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

@@ -15,7 +15,7 @@ from cardrisk.operators import clean, validate
 from cardrisk.plans.common import history, training_rows
 from cardrisk.session import fresh_dir
 from cardrisk.sources.history import conflicting, kept_latest, latest_per_id
-from cardrisk.sources.reference_sql import WITH_HISTORY
+from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 

@@ -13,7 +13,7 @@ from cardrisk.operators.registry import thresholds
 from cardrisk.plans.common import history, scores
 from cardrisk.session import fresh_dir
 from cardrisk.sources.history import fit_rows, split_labels
-from cardrisk.sources.reference_sql import WITH_HISTORY
+from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 MV = ["model_version"]

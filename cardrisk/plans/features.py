@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS, TEXT_COLUMNS
 from cardrisk.operators import features as fe
 from cardrisk.plans.common import history, training_rows
-from cardrisk.sources.reference_sql import WITH_HISTORY
+from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 

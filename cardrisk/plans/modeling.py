@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS, TXN_COLUMNS
+from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS
 from cardrisk.operators import metrics as m
 from cardrisk.operators import model as md
 from cardrisk.operators import oversample as ov

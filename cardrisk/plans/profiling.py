@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS, TXN_COLUMNS
 from cardrisk.operators import profile as prof
 from cardrisk.plans.common import history
-from cardrisk.sources.reference_sql import WITH_HISTORY
+from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 

@@ -10,7 +10,7 @@ from cardrisk.operators import sampling as sm
 from cardrisk.plans.common import history, training_rows
 from cardrisk.session import fresh_dir
 from cardrisk.sources.history import with_split
-from cardrisk.sources.reference_sql import WITH_HISTORY
+from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
 SEED = 42

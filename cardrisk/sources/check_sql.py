@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the shared views, used by tests to check the Spark jobs.
+"""DuckDB SQL for the shared views, used by tests to check the Spark jobs.
 
 The tables are registered as views under their own names. ``WITH_HISTORY``
 defines ``raw`` (NaN read as NULL), ``L_counted`` / ``L`` (latest delivery per

@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[x[0] for x in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql, keys):
+def test_matches_duckdb_sql(spark, data_root, folder, name, job, sql, keys):
     d = f"{data_root}/{folder}"
     assert_frames_match(job(spark, d), duck(d, sql), keys)

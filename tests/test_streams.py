@@ -11,7 +11,7 @@ from tests.frames import assert_frames_match, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_merge_matches_reference_sql(spark, data_root, folder):
+def test_merge_matches_duckdb_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_frames_match(mo.merge_txn_corrections(spark, d), duck(d, mo.MERGE_TXN_CORRECTIONS_SQL), ["txn_id"])
 
