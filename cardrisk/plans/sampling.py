@@ -53,3 +53,31 @@ SPLIT_SUMMARY_SQL = WITH_HISTORY + """
 SELECT split, count(*) AS rows, count(*) / (SELECT count(*) FROM s) AS share, count(*) FILTER (WHERE Class = 1) AS positives,
   count(*) FILTER (WHERE Class = 1) / count(*) AS positive_rate FROM s GROUP BY split
 """
+
+
+_HASH = "('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 15))::BIGINT"
+
+
+def _quota_sql(total: str, sizes: str, out: str) -> str:
+    """Largest-remainder shares of ``total`` over the per-class ``sizes`` CTE (Class, n)."""
+    return f"""
+{out}_e AS (SELECT Class, n, ({total}) * n / sum(n) OVER () AS ex FROM {sizes}),
+{out}_r AS (SELECT *, floor(ex) AS fl, row_number() OVER (ORDER BY ex - floor(ex) DESC, Class) AS rr FROM {out}_e),
+{out} AS (SELECT Class, CAST(fl + CASE WHEN rr <= ({total}) - (SELECT sum(fl) FROM {out}_r) THEN 1 ELSE 0 END AS BIGINT) AS q FROM {out}_r)"""
+
+
+STRATIFIED_SPLIT_SQL = WITH_HISTORY + """
+, lab AS (SELECT txn_id, Class FROM L WHERE Class IS NOT NULL),
+sizes AS (SELECT Class, count(*) AS n FROM lab GROUP BY Class),
+tot AS (SELECT sum(n) AS n, CAST(ceil(0.15 * sum(n)) AS BIGINT) AS n_test FROM sizes),""" + _quota_sql("(SELECT n_test FROM tot)", "sizes", "tq") + """,
+rest AS (SELECT s.Class, s.n - tq.q AS n FROM sizes s JOIN tq USING (Class)),
+vt AS (SELECT CAST(ceil(0.15 / 0.85 * ((SELECT n FROM tot) - (SELECT n_test FROM tot))) AS BIGINT) AS n_val),""" + _quota_sql("(SELECT n_val FROM vt)", "rest", "vq") + """,
+by_hash AS (SELECT lab.*, row_number() OVER (PARTITION BY Class ORDER BY """ + _HASH + """, txn_id) - 1 AS r FROM lab)
+SELECT txn_id, Class, CASE WHEN r < tq.q THEN 'test' WHEN r < tq.q + vq.q THEN 'val' ELSE 'train' END AS split
+FROM by_hash JOIN tq USING (Class) JOIN vq USING (Class)
+"""
+
+STRATIFIED_KFOLD_SQL = WITH_HISTORY + """
+SELECT txn_id, Class, CAST((row_number() OVER (PARTITION BY Class ORDER BY """ + _HASH + """, txn_id) - 1) % 5 AS INTEGER) AS fold
+FROM T WHERE Class IS NOT NULL
+"""

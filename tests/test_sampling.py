@@ -59,6 +59,8 @@ def test_folds_balanced_within_class(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sample_and_summary_match_duckdb_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
+    assert_frames_match(s.stratified_split(spark, d), duck(d, s.STRATIFIED_SPLIT_SQL), ["txn_id"])
+    assert_frames_match(s.stratified_kfold(spark, d), duck(d, s.STRATIFIED_KFOLD_SQL), ["txn_id"])
     assert_frames_match(s.sample_rows(spark, d), duck(d, s.SAMPLE_ROWS_SQL), ["txn_id"])
     assert_frames_match(s.split_summary(spark, d), duck(d, s.SPLIT_SUMMARY_SQL), ["split"])
 
