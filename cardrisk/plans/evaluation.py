@@ -148,12 +148,17 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version: threshold chosen on validation, test metrics and the release gate.
 
     Writes the sweep and the metric table under the shared folder and returns
-    the metric table read back.
+    the metric table read back. The scored set is read by several passes and
+    kept in Spark's cache while the job runs.
     """
-    sweep, metrics = evaluate(scores(spark, data_dir))
-    out = fresh_dir(spark, "evaluation")
-    sweep.write.mode("overwrite").parquet(f"{out}/threshold_sweep")
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    scored = scores(spark, data_dir).persist()
+    try:
+        sweep, metrics = evaluate(scored)
+        out = fresh_dir(spark, "evaluation")
+        sweep.write.mode("overwrite").parquet(f"{out}/threshold_sweep")
+        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    finally:
+        scored.unpersist()
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -170,8 +175,14 @@ SELECT *, CASE WHEN precision >= 0.3 THEN 'APPROVED' ELSE 'BLOCKED' END AS statu
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, metrics = evaluate(scores(spark, data_dir))
-    return metrics.select("model_version", "roc_auc", "average_precision", "precision", "recall", "f1", "status")
+    """The release decision per version with its five test metrics (one row per version)."""
+    scored = scores(spark, data_dir).persist()
+    try:
+        _, metrics = evaluate(scored)
+        gate = metrics.select("model_version", "roc_auc", "average_precision", "precision", "recall", "f1", "status")
+        return spark.createDataFrame(gate.collect(), gate.schema)
+    finally:
+        scored.unpersist()
 
 
 QUALITY_GATE_SQL = WITH_HISTORY + _EVAL_SQL + """
