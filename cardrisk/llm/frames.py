@@ -65,3 +65,14 @@ def training_labels(labels: DataFrame, label: str, max_rows: int | None = None)
     if max_rows is not None:
         rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return rows
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows of ``docs`` whose whole text ``keep`` accepts, with all their columns; nothing is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(keep(part.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

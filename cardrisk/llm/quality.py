@@ -77,6 +77,10 @@ class Model:
     def predict(self, x: np.ndarray) -> np.ndarray:
         return np.interp(self.expand(x) @ self.weights, self.raw, self.calibrated)
 
+    def judge(self, texts: list[str | None]) -> np.ndarray:
+        """Scores of whole texts, from 0 to 1."""
+        return np.clip(self.predict(np.stack([statistics(t or "") for t in texts])), 0, 1) if texts else np.zeros(0)
+
 
 def isotonic(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The non-decreasing sequence nearest to ``values`` by weighted squares, by pooling neighbours that fall."""
@@ -175,8 +179,7 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> dict:
         texts = batch.column("text").to_pylist()
-        found = model.predict(np.stack([statistics(t or "") for t in texts])) if model else np.full(len(texts), 0.5)
-        return {"doc_id": batch.column("doc_id"), "score": np.clip(found, 0, 1)}
+        return {"doc_id": batch.column("doc_id"), "score": model.judge(texts) if model else np.full(len(texts), 0.5)}
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return map_slices(rows, "doc_id long, score double", work)

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, licenses, minhash, quality, secrets, topk, toxicity
+from cardrisk.llm import bpe, decontaminate, licenses, minhash, quality, secrets, topk, toxicity
 from cardrisk.llm.frames import fold
 
+LEAST_TOXICITY, LEAST_QUALITY = 0.5, 0.3
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -55,13 +57,13 @@ def judged(scores: DataFrame, least: float) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a lexicon learned from the labelled ones."""
     docs = table(spark, data_dir, "documents")
-    return judged(toxicity.score(docs, toxicity.fit(docs, table(spark, data_dir, "labels"))), 0.5)
+    return judged(toxicity.score(docs, toxicity.fit(docs, table(spark, data_dir, "labels"))), LEAST_TOXICITY)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality with a classifier learned from the labelled ones."""
     docs = table(spark, data_dir, "documents")
-    return judged(quality.score(docs, quality.fit(docs, table(spark, data_dir, "labels"))), 0.3)
+    return judged(quality.score(docs, quality.fit(docs, table(spark, data_dir, "labels"))), LEAST_QUALITY)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingle sets are at least 75 % alike; the smallest id of a group is kept."""
     found = minhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how alike the two are."""
+    return decontaminate.matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
