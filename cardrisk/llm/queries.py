@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, decontaminate, licenses, minhash, quality, secrets, topk, toxicity
+from cardrisk.llm import bpe, decontaminate, licenses, minhash, passages, quality, secrets, suffixes, topk, toxicity
 from cardrisk.llm.frames import fold
 
 LEAST_TOXICITY, LEAST_QUALITY = 0.5, 0.3
@@ -98,3 +98,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how alike the two are."""
     return decontaminate.matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove words of twenty-word passages that have occurred before, and digest what is left."""
+    rows = passages.without_repeats(table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove 50-byte strings that also occur in earlier documents, and digest what is left."""
+    rows = suffixes.without_repeats(table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
