@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,12 @@ from cardrisk.llm.frames import slices
 
 #: Text that the keys of one bucket stand for.
 BUCKET_BYTES = 16 << 20
-PACKED = "bucket int, ids binary, sizes binary, keys binary, at binary, done boolean"
-PACKED_ARROW = pa.schema({"bucket": pa.int32(), "ids": pa.binary(), "sizes": pa.binary(), "keys": pa.binary(), "at": pa.binary(), "done": pa.bool_()})
+PACKED = "bucket int, slice long, ids binary, sizes binary, keys binary, at binary, done boolean"
+PACKED_ARROW = pa.schema(
+    {"bucket": pa.int32(), "slice": pa.int64(), "ids": pa.binary(), "sizes": pa.binary(), "keys": pa.binary(), "at": pa.binary(), "done": pa.bool_()}
+)
+ANSWER = "slice long, ids binary, sizes binary, at binary, more binary"
+ANSWER_ARROW = pa.schema({"slice": pa.int64(), "ids": pa.binary(), "sizes": pa.binary(), "at": pa.binary(), "more": pa.binary()})
 FOUND = "doc_id long, at array<long>"
 
 
@@ -60,20 +65,26 @@ def packed(p: Places, n: int) -> pa.RecordBatch:
     rows = [(b, p.keys[part].tobytes(), planes(p.at[part].astype(np.int32)), False) for b, part in parts]
     if len(p.done):
         rows.append((int(p.ids[0] % n), b"", planes(np.sort(p.done).astype(np.int32)), True))
-    ids, sizes = planes(p.ids), p.sizes.astype(np.int32).tobytes()
+    ids, sizes = planes(p.ids), planes(p.sizes.astype(np.int32))
+    name = int(np.uint64(xxhash.xxh3_64_intdigest(ids + sizes)).view(np.int64))
     return pa.RecordBatch.from_pylist(
-        [{"bucket": b, "ids": ids, "sizes": sizes, "keys": keys, "at": at, "done": done} for b, keys, at, done in rows],
+        [{"bucket": b, "slice": name, "ids": ids, "sizes": sizes, "keys": keys, "at": at, "done": done} for b, keys, at, done in rows],
         schema=PACKED_ARROW,
     )
 
 
-def by_document(ids: np.ndarray, sizes: np.ndarray, at: np.ndarray, scale: int, more: np.ndarray | int) -> pa.RecordBatch:
-    """Sorted places of a slice as one row for each document that holds some; a place becomes ``place * scale + more``."""
-    ends = np.cumsum(sizes)
+def by_document(table: pa.Table, scale: int) -> pa.Table:
+    """All answers for a slice as one row for each document that has some; a place becomes ``place * scale + more``."""
+    rows = table.to_pylist()
+    ids, sizes = from_planes(rows[0]["ids"], np.int64), from_planes(rows[0]["sizes"], np.int32).astype(np.int64)
+    at = np.concatenate([from_planes(r["at"], np.int32) for r in rows]).astype(np.int64)
+    more = np.concatenate([from_planes(r["more"], np.int32) for r in rows])
+    order = np.argsort(at, kind="stable")
+    at, more, ends = at[order], more[order], np.cumsum(sizes)
     doc = np.searchsorted(ends, at, side="right")
     first = np.flatnonzero(np.diff(doc, prepend=-1))
     lists = pa.ListArray.from_arrays(np.append(first, len(at)).astype(np.int32), (at - (ends - sizes)[doc]) * scale + more)
-    return pa.RecordBatch.from_arrays([pa.array(ids[doc[first]]), lists], names=["doc_id", "at"])
+    return pa.Table.from_arrays([pa.array(ids[doc[first]]), lists], names=["doc_id", "at"])
 
 
 def matched(
@@ -94,27 +105,29 @@ def matched(
 
     def meet(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        ids = [from_planes(r["ids"], np.int64) for r in rows]
-        sizes = [np.frombuffer(r["sizes"], np.int32).astype(np.int64) for r in rows]
-        at = [from_planes(r["at"], np.int32).astype(np.int64) for r in rows]
-        out = [by_document(i, s, a, scale, whole) for i, s, a, r in zip(ids, sizes, at, rows) if r["done"]]
-        asked = [k for k, r in enumerate(rows) if not r["done"]]
-        if asked:
-            where = [np.searchsorted(np.cumsum(sizes[k]), at[k], side="right") for k in asked]
-            keys = np.concatenate([np.frombuffer(rows[k]["keys"], kind) for k in asked])
-            doc = np.concatenate([ids[k][w] for k, w in zip(asked, where)])
-            place = np.concatenate([at[k] - (np.cumsum(sizes[k]) - sizes[k])[w] for k, w in zip(asked, where)])
-            hit, more = choose(keys, doc, place)
-            more = np.broadcast_to(more, hit.shape)
-            ends = np.cumsum([0, *(len(at[k]) for k in asked)])
+        out = [r | {"more": planes(np.full(len(r["at"]) // 4, whole, np.int32))} for r in rows if r["done"]]
+        rows = [r for r in rows if not r["done"]]
+        if rows:
+            keys, doc, place, at = [], [], [], []
+            for r in rows:
+                ends = np.cumsum(from_planes(r["sizes"], np.int32).astype(np.int64))
+                at.append(from_planes(r["at"], np.int32))
+                where = np.searchsorted(ends, at[-1], side="right")
+                keys.append(np.frombuffer(r["keys"], kind))
+                doc.append(from_planes(r["ids"], np.int64)[where])
+                place.append(at[-1] - np.concatenate([[0], ends])[where])
+            hit, more = choose(np.concatenate(keys), np.concatenate(doc), np.concatenate(place))
+            more = np.broadcast_to(more, hit.shape).astype(np.int32)
+            ends = np.cumsum([0, *map(len, at)])
             cuts = np.searchsorted(hit, ends)
-            for k, start, low, high in zip(asked, ends, cuts, cuts[1:]):
+            for r, a, start, low, high in zip(rows, at, ends, cuts, cuts[1:]):
                 if high > low:
-                    out.append(by_document(ids[k], sizes[k], at[k][hit[low:high] - start], scale, more[low:high]))
-        empty = pa.RecordBatch.from_pydict({"doc_id": pa.array([], pa.int64()), "at": pa.array([], pa.list_(pa.int64()))})
-        return pa.Table.from_batches(out or [empty])
+                    out.append(r | {"at": planes(a[hit[low:high] - start]), "more": planes(more[low:high])})
+        return pa.Table.from_pylist([{k: r[k] for k in ANSWER_ARROW.names} for r in out], schema=ANSWER_ARROW)
 
-    found = docs.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(meet, FOUND)
+    answers = docs.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(meet, ANSWER)
+    # Answers travel back by slice, and only then fall apart into documents.
+    found = answers.groupBy("slice").applyInArrow(lambda table: by_document(table, scale), FOUND)
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
