@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def packed(p: Places, n: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(n + 1))
     parts = [(int(b), order[ends[b] : ends[b + 1]]) for b in np.flatnonzero(np.diff(ends))]
-    rows = [(b, p.keys[part].tobytes(), planes(p.at[part].astype(np.int32)), False) for b, part in parts]
+    shrink = zstandard.ZstdCompressor(level=1).compress
+    rows = [(b, shrink(p.keys[part].tobytes()), planes(p.at[part].astype(np.int32)), False) for b, part in parts]
     if len(p.done):
         rows.append((int(p.ids[0] % n), b"", planes(np.sort(p.done).astype(np.int32)), True))
     ids, sizes = planes(p.ids), planes(p.sizes.astype(np.int32))
@@ -109,14 +111,16 @@ def matched(
         rows = [r for r in rows if not r["done"]]
         if rows:
             keys, doc, place, at = [], [], [], []
+            expand = zstandard.ZstdDecompressor().decompress
             for r in rows:
                 ends = np.cumsum(from_planes(r["sizes"], np.int32).astype(np.int64))
                 at.append(from_planes(r["at"], np.int32))
                 where = np.searchsorted(ends, at[-1], side="right")
-                keys.append(np.frombuffer(r["keys"], kind))
+                keys.append(np.frombuffer(expand(r.pop("keys")), kind))
                 doc.append(from_planes(r["ids"], np.int64)[where])
                 place.append(at[-1] - np.concatenate([[0], ends])[where])
-            hit, more = choose(np.concatenate(keys), np.concatenate(doc), np.concatenate(place))
+            keys = np.concatenate(keys)
+            hit, more = choose(keys, np.concatenate(doc), np.concatenate(place))
             more = np.broadcast_to(more, hit.shape).astype(np.int32)
             ends = np.cumsum([0, *map(len, at)])
             cuts = np.searchsorted(hit, ends)

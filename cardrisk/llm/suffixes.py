@@ -21,6 +21,7 @@ from cardrisk.llm.shingles import MIX, scrambled
 LENGTH, ANCHOR = 50, 24
 STARTS = LENGTH - ANCHOR + 1  # strings around an anchor, by their first byte
 PIECE = STARTS - 1 + LENGTH  # bytes that these strings cover
+CHUNK, PART = 1 << 15, 1 << 13  # bytes and pieces worked on at once
 OUTSIDE = 0xFF  # never a byte of UTF-8: stands for what lies beyond a document
 RANDOM = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
 NOBODY = np.iinfo(np.int64).max
@@ -49,19 +50,25 @@ def sliding(x: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return pick(x[: len(x) - (STARTS - size)], x[STARTS - size :])
 
 
-def anchors(batch: pa.RecordBatch) -> Places:
-    """The anchors of all strings of LENGTH bytes, each hash once; further places of it have matched."""
-    ids, sizes, text = raw(batch)
-    none = np.zeros(0, np.int64)
-    if len(text) < LENGTH:
-        return Places(ids, sizes, none.astype(np.uint64), none.astype(np.uint32), none, none)
+def anchors_in(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the anchors of a text are, and their hashes. ``left`` counts the bytes from each one to its document's end."""
     h = anchor_hashes(text)
     least = sliding(h, np.minimum)
-    left = np.repeat(np.cumsum(sizes), sizes)[: len(least)] - np.arange(len(least))
-    least[left < LENGTH] = 0  # no string of a document starts here
+    least[left[: len(least)] < LENGTH] = 0  # no string of a document starts here
     edge = np.zeros(STARTS - 1, np.uint64)
     at = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), np.maximum) == h)
-    keys = h[at]
+    return at, h[at]
+
+
+def anchors(batch: pa.RecordBatch) -> Places:
+    """The anchors of all strings of LENGTH bytes, each hash once; further places of it have matched."""
+    ids, sizes, text = raw(batch)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+    parts = [(start, anchors_in(text[start : start + CHUNK + LENGTH - 1], left[start:])) for start in range(0, max(len(text) - LENGTH + 1, 0), CHUNK)]
+    at = np.concatenate([np.zeros(0, np.int64), *(start + a for start, (a, _) in parts)])
+    keys = np.concatenate([np.zeros(0, np.uint64), *(h for _, (_, h) in parts)])
+    at, once = np.unique(at, return_index=True)
+    keys = keys[once]
     order, run, first = runs(keys)
     count = np.diff(np.append(first, len(keys)))
     once = np.sort(order[first])
@@ -77,21 +84,21 @@ def repeated(keys: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.n
 def pieces(batch: pa.RecordBatch) -> Places:
     """The text around every repeated anchor. Of equal pieces, only those of the first document go on."""
     ids, sizes, text = raw(batch)
-    starts = np.cumsum(sizes) - sizes
+    ends = np.cumsum(sizes)
     lists = batch.column("at")
-    lengths = lists.value_lengths().to_numpy()
-    at = np.sort(lists.flatten().to_numpy() + np.repeat(starts, lengths))
-    doc = np.searchsorted(starts + sizes, at, side="right")
-    reach = at[:, None] + np.arange(-STARTS + 1, LENGTH)
-    outside = (reach < starts[doc, None]) | (reach >= (starts + sizes)[doc, None])
-    around = np.where(outside, OUTSIDE, text[np.clip(reach, 0, max(len(text) - 1, 0))]).astype(np.uint8)
-    route = anchor_hashes(text)[at]
+    at = np.sort(lists.flatten().to_numpy() + np.repeat(ends - sizes, lists.value_lengths().to_numpy()))
+    doc = np.searchsorted(ends, at, side="right")
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(text, (STARTS - 1, LENGTH), constant_values=OUTSIDE), PIECE)[at]
+    before, after = at - (ends - sizes)[doc], ends[doc] - at
+    edge = np.flatnonzero((before < STARTS - 1) | (after < LENGTH))
+    column = np.arange(PIECE) - (STARTS - 1)
+    around[edge] = np.where((column < -before[edge, None]) | (column >= after[edge, None]), OUTSIDE, around[edge])
     order, run, first = runs(digest(around), ids[doc])
-    earlier = np.zeros(len(at), bool)
-    earlier[order] = ids[doc][order] > ids[doc][order[first]][run]
-    inside = ~outside.any(axis=1)
-    done = earlier & inside
-    return Places(ids, sizes, route[~done], around[~done].view(f"V{PIECE}").ravel(), at[~done], at[done])
+    done = np.zeros(len(at), bool)
+    done[order] = ids[doc][order] > ids[doc][order[first]][run]
+    done[edge] = False
+    route = digest(around[~done, STARTS - 1 : LENGTH])
+    return Places(ids, sizes, route, around[~done].view(f"V{PIECE}").ravel(), at[~done], at[done])
 
 
 def digest(rows: np.ndarray) -> np.ndarray:
@@ -102,6 +109,14 @@ def digest(rows: np.ndarray) -> np.ndarray:
     return scrambled(total)
 
 
+def string_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the LENGTH bytes from each of the first STARTS columns on, for rows of PIECE bytes."""
+    h = [RANDOM[text]]
+    for i, size in enumerate((1, 2, 4, 8, 16)):
+        h.append(h[-1][:, :-size] * MIX[10 + i] + h[-1][:, size:])
+    return scrambled((h[5][:, :STARTS] * MIX[15] + h[4][:, 32 : 32 + STARTS]) * MIX[16] + h[1][:, 48 : 48 + STARTS])
+
+
 def maximal_repeats(suffixes: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(length, occurrences)`` of every maximal repeat of at least ``least`` bytes.
 
@@ -148,34 +163,50 @@ def closed(stack: list[tuple[int, int]], length: int, end: int, turns: list[int]
 def overlaps(keys: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each piece, the runs of bytes that also occur in an earlier document: first byte * 128 + length."""
     text = keys.view(np.uint8).reshape(-1, PIECE)
+    # Strings only repeat between pieces with the same anchor, so the bucket is done in parts by anchor.
+    part = digest(text[:, STARTS - 1 : LENGTH]) % np.uint64(-(-len(text) // PART))
+    order = np.argsort(part, kind="stable")
+    found = [shared_runs(text[rows], doc[rows], rows) for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1)]
+    row, code = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(row, kind="stable")
+    return row[order], code[order]
+
+
+def shared_runs(text: np.ndarray, doc: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for pieces known by ``number``."""
     order, run, first = runs(digest(text), doc)
     kind = np.empty(len(text), np.int64)
     kind[order] = run
     text, owner = text[order[first]], doc[order[first]]
     # The first document that holds each string, by piece and start.
-    whole = (text != OUTSIDE).astype(np.int64).cumsum(axis=1)
-    whole = whole[:, LENGTH - 1 :] - np.pad(whole, ((0, 0), (1, 0)))[:, :STARTS] == LENGTH
+    inside = text != OUTSIDE
+    low, high = inside.argmax(axis=1), PIECE - inside[:, ::-1].argmax(axis=1)
+    starts = np.arange(STARTS)
+    whole = (starts >= low[:, None]) & (starts + LENGTH <= high[:, None])
     holder = np.where(whole, owner[:, None], NOBODY)
-    # Strings of one piece alone repeat nothing: only the others enter the suffix array.
-    hashes = np.stack([digest(text[:, s : s + LENGTH]) for s in range(STARTS)], axis=1)[whole]
+    # Strings of one piece alone repeat nothing. Where all copies of a string follow the same byte, the
+    # maximal repeats that hold it begin further left. Only the other strings enter the suffix array.
+    hashes = string_hashes(text)[whole]
     piece, start = np.nonzero(whole)
+    padded = np.pad(text, ((0, 0), (1, PIECE)), constant_values=OUTSIDE)
     order, run, first = runs(hashes)
+    before = padded[piece, start][order]
     count = np.diff(np.append(first, len(hashes)))
-    shared = np.sort(order[(count > 1)[run]])
+    least, most = (pick.reduceat(before, first) if len(first) else before for pick in (np.minimum, np.maximum))
+    shared = np.sort(order[((count > 1) & ((least != most) | (most == OUTSIDE)))[run]])
     if len(shared):
         piece, start = piece[shared], start[shared]
-        padded = np.pad(text, ((0, 0), (1, PIECE)), constant_values=OUTSIDE)
-        suffixes = padded[piece[:, None], start[:, None] + np.arange(1, PIECE + 1)]
+        suffixes = np.lib.stride_tricks.sliding_window_view(padded, PIECE, axis=1)[piece, start + 1]
         for length, rows in maximal_repeats(suffixes, padded[piece, start], LENGTH):
             p, s = piece[rows], start[rows]
             earliest = owner[p].min()
-            for k in range(length - LENGTH + 1):
-                holder[p, s + k] = np.minimum(holder[p, s + k], earliest)
+            at = p[:, None], s[:, None] + np.arange(length - LENGTH + 1)
+            holder[at] = np.minimum(holder[at], earliest)
     covered = np.pad((holder[kind] < doc[:, None]).astype(np.int8), ((0, 0), (1, 1)))
     edge = np.diff(covered, axis=1)
     row, low = np.nonzero(edge == 1)
     high = np.nonzero(edge == -1)[1]
-    return row, low * 128 + (high - low + LENGTH - 1)
+    return number[row], low * 128 + (high - low + LENGTH - 1)
 
 
 def earlier_strings(docs: DataFrame) -> DataFrame:
@@ -183,7 +214,7 @@ def earlier_strings(docs: DataFrame) -> DataFrame:
     start counted from STARTS - 1 bytes before the anchor."""
     n = n_buckets(docs)
     known = matched(docs, n, anchors, "u4", repeated)
-    return matched(docs.join(known, "doc_id"), n, pieces, f"V{PIECE}", overlaps, scale=4096, whole=PIECE)
+    return matched(docs.join(known, "doc_id"), 2 * n, pieces, f"V{PIECE}", overlaps, scale=4096, whole=PIECE)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
