@@ -11,12 +11,13 @@ import hashlib
 import json
 import math
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS
+from cardrisk.functions.columns import NUMERIC_INPUTS
 from cardrisk.operators import metrics as m
 from cardrisk.operators import model as md
 from cardrisk.operators import oversample as ov
@@ -32,8 +33,6 @@ from cardrisk.sources.tables import read_table
 
 # Settings of the bundle that scoring jobs train when none is saved yet for a data folder.
 BUNDLE_PARAMS = {"trees": 100, "depth": 5, "rate": 0.1}
-# Settings of cross-validation fits (five fits on oversampled folds).
-CV_PARAMS = {"trees": 60, "depth": 5, "rate": 0.1}
 
 
 def labelled_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +55,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def classifier(spark: SparkSession, data_dir: str, params: dict | None = None):
-    """The classifier fitted on a data folder's training rows, saved with its feature order and reused once saved."""
+    """The classifier fitted on a data folder's training rows, saved with its feature order.
+
+    A saved one is reused only for the very same training rows and settings.
+    """
     from pyspark.ml.classification import GBTClassificationModel
 
     p = {**md.DEFAULTS, **(params or {})}
-    path = f"{shared_dir(spark)}/classifiers/{_bundle_key(data_dir, p)}"
+    path = f"{shared_dir(spark)}/classifiers/{_bundle_key(training_digest(spark, data_dir), p)}"
     if _exists(spark, f"{path}/model/metadata"):
         return GBTClassificationModel.load(f"{path}/model")
     train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull())
@@ -86,7 +88,8 @@ def _fold_ap(train: DataFrame, folds: DataFrame, fold: int, features, params: di
     fit_rows = train.join(folds.filter(F.col("fold") != fold).select("txn_id"), "txn_id")
     held = train.join(folds.filter(F.col("fold") == fold).select("txn_id"), "txn_id")
     if oversample:
-        fit_rows = ov.smote(fit_rows.select("txn_id", *features, "Class"), features).drop("synthetic")
+        # Distances need every input; the held part keeps its rows with missing values.
+        fit_rows = ov.smote(drop_missing(fit_rows, features).select("txn_id", *features, "Class"), features).drop("synthetic")
     model = md.fit_gbt(fit_rows, features, params=params, pos_weight=pos_weight)
     scored = md.score(model, held, features, keep=("txn_id", "Class")).withColumn("label", F.col("Class"))
     row = m.ranking_metrics(scored.withColumn("g", F.lit(1)), ["g"]).first()
@@ -95,12 +98,10 @@ def _fold_ap(train: DataFrame, folds: DataFrame, fold: int, features, params: di
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
     """Stratified k-fold average precision; SMOTE only ever sees the fitting part of a fold."""
-    train = drop_missing(training_rows(spark, data_dir), MEASURE_INPUTS + ["Class"]).select("txn_id", *MEASURE_INPUTS, "Class")
-    train = train.checkpoint()
+    train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull()).select("txn_id", *NUMERIC_INPUTS, "Class").checkpoint()
     folds = stratified_folds(train, k=k).select("txn_id", "fold").checkpoint()
-    p = {**CV_PARAMS, **(params or {})}
     with ThreadPoolExecutor(max_workers=k) as pool:
-        aps = list(pool.map(lambda f: _fold_ap(train, folds, f, MEASURE_INPUTS, p, True, 1.0), range(k)))
+        aps = list(pool.map(lambda f: _fold_ap(train, folds, f, NUMERIC_INPUTS, params or {}, True, 1.0), range(k)))
     vals = [a for a in aps if a is not None]
     mean = sum(vals) / len(vals) if vals else None
     std = math.sqrt(sum((a - mean) ** 2 for a in vals) / len(vals)) if vals else None
@@ -121,14 +122,18 @@ def sample_params(rng: random.Random) -> dict:
     }
 
 
+def short_params(rng: random.Random) -> dict:
+    """One draw from a space of short, shallow models, for a training run that searches on the way."""
+    return {"trees": rng.randrange(30, 81, 10), "depth": rng.randint(3, 5), "rate": math.exp(rng.uniform(math.log(0.05), math.log(0.3)))}
+
+
 def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50, k: int = 5, seed: int = 42,
-           tree_scale: float = 0.02, prune_after: int = 5, prune_fold: int = 2) -> list[dict]:
+           draw: Callable[[random.Random], dict] = sample_params, prune_after: int = 5, prune_fold: int = 2) -> list[dict]:
     """Random search with median pruning over stratified folds, without oversampling.
 
-    ``tree_scale`` multiplies each drawn tree count (at least 2 trees) to keep
-    a 50-trial, 5-fold search affordable; the drawn count is reported. A
-    trial is stopped after ``prune_fold`` folds when its running mean is
-    below the median of earlier trials at that fold.
+    Every trial is fitted with exactly the settings that ``draw`` gives and the result reports. A
+    trial is stopped after ``prune_fold`` folds when its running mean is below the median of earlier
+    trials at that fold.
     """
     train = train.checkpoint()
     folds = stratified_folds(train, k=k, seed=seed).select("txn_id", "fold").checkpoint()
@@ -137,10 +142,9 @@ def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50,
     trials = []
     at_fold = []
     for t in range(n_trials):
-        p = sample_params(rng)
-        fit_p = {**p, "trees": max(2, int(round(p["trees"] * tree_scale)))}
+        p = draw(rng)
         with ThreadPoolExecutor(max_workers=prune_fold) as pool:
-            first = list(pool.map(lambda f: _fold_ap(train, folds, f, features, fit_p, False, w), range(prune_fold)))
+            first = list(pool.map(lambda f: _fold_ap(train, folds, f, features, p, False, w), range(prune_fold)))
         first = [a if a is not None else 0.0 for a in first]
         running = sum(first) / len(first)
         pruned = False
@@ -152,7 +156,7 @@ def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50,
         mean_ap = None
         if not pruned:
             with ThreadPoolExecutor(max_workers=k - prune_fold) as pool:
-                rest = list(pool.map(lambda f: _fold_ap(train, folds, f, features, fit_p, False, w), range(prune_fold, k)))
+                rest = list(pool.map(lambda f: _fold_ap(train, folds, f, features, p, False, w), range(prune_fold, k)))
             allv = first + [a if a is not None else 0.0 for a in rest]
             mean_ap = sum(allv) / len(allv)
         trials.append({"trial": t, "params": p, "mean_ap": mean_ap, "pruned": pruned})
@@ -163,16 +167,23 @@ def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50,
     return trials
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50, tree_scale: float = 0.02) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
     """Fifty trials of boosted-tree settings scored by mean fold average precision, with median pruning."""
     train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull()).select("txn_id", *NUMERIC_INPUTS, "Class")
-    trials = search(spark, train, NUMERIC_INPUTS, n_trials=n_trials, tree_scale=tree_scale)
+    trials = search(spark, train, NUMERIC_INPUTS, n_trials=n_trials)
     rows = [(x["trial"], json.dumps(x["params"], sort_keys=True), x["mean_ap"], x["pruned"], x["best"]) for x in trials]
     return spark.createDataFrame(rows, "trial int, params string, mean_ap double, pruned boolean, best boolean")
 
 
-def _bundle_key(data_dir: str, params: dict) -> str:
-    return hashlib.sha1(json.dumps([data_dir.rstrip("/"), params], sort_keys=True).encode()).hexdigest()[:16]
+def training_digest(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the content of a data folder's training rows; it changes whenever they do."""
+    rows = training_rows(spark, data_dir)
+    r = rows.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
+    return "/".join(map(str, r))
+
+
+def _bundle_key(data: str, params: dict) -> str:
+    return hashlib.sha1(json.dumps([data, params], sort_keys=True).encode()).hexdigest()[:16]
 
 
 def build_bundle(spark: SparkSession, data_dir: str, path: str, params: dict | None = None):
@@ -187,8 +198,8 @@ def build_bundle(spark: SparkSession, data_dir: str, path: str, params: dict | N
 
 
 def bundle_path(spark: SparkSession, data_dir: str, params: dict | None = None) -> str:
-    """The saved bundle for a data folder, trained on first use and reused afterwards."""
-    path = f"{shared_dir(spark)}/bundles/{_bundle_key(data_dir, params or BUNDLE_PARAMS)}"
+    """The saved bundle for a data folder, trained on first use and again when its training rows change."""
+    path = f"{shared_dir(spark)}/bundles/{_bundle_key(training_digest(spark, data_dir), params or BUNDLE_PARAMS)}"
     if not _exists(spark, f"{path}/model/metadata"):
         build_bundle(spark, data_dir, path, params)
     return path
@@ -239,7 +250,7 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(meta["version"]).alias("model_version"))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 4, k: int = 3, tree_scale: float = 0.05,
+def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 3, k: int = 3,
                       out_dir: str | None = None) -> DataFrame:
     """Drift check, search, fit, threshold on validation, test metrics, release gate, and save unless blocked."""
     from cardrisk.plans.evaluation import split_drift_flags
@@ -253,9 +264,9 @@ def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 4, k:
     feats = pl.apply_chain(rows.withColumn("Time_raw", F.col("Time")), state, keep=("txn_id", "split", "Class", "Time_raw"))
     feats = feats.withColumnRenamed("Time_raw", "Time").checkpoint()
     ftrain = feats.filter(F.col("split") == "train")
-    trials = search(spark, ftrain.select("txn_id", *features, "Class"), features, n_trials=n_trials, k=k, tree_scale=tree_scale)
+    trials = search(spark, ftrain.select("txn_id", *features, "Class"), features, n_trials=n_trials, k=k, draw=short_params)
     best = next((x for x in trials if x["best"]), None)
-    params = {**best["params"], "trees": max(2, int(round(best["params"]["trees"] * tree_scale)))} if best else BUNDLE_PARAMS
+    params = best["params"] if best else BUNDLE_PARAMS
     model = md.fit_gbt(ftrain, features, params=params)
     scored = md.score(model, feats, features, keep=("txn_id", "split", "Class")).withColumn("label", F.col("Class")).withColumn("g", F.lit(1))
     best_t = m.best_threshold(scored.filter(F.col("split") == "val"), ["g"])
@@ -292,7 +303,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     held = rows.filter(F.col("split") != "train")
     feats = pl.apply_chain(train.unionByName(held), state, keep=("txn_id", "split", "Class"))
     ftrain = feats.filter(F.col("split") == "train").drop("split")
-    balanced = ov.smote(ftrain, state["features"]).withColumn("split", F.lit("train"))
+    free = rows.agg(F.max("txn_id")).first()[0] + 1  # held-out rows keep their ids too
+    balanced = ov.smote(ftrain, state["features"], first_id=free).withColumn("split", F.lit("train"))
     others = feats.filter(F.col("split") != "train").withColumn("synthetic", F.lit(False))
     out = balanced.unionByName(others.select(*balanced.columns))
     out.write.mode("overwrite").partitionBy("split").parquet(f"{target}/features")

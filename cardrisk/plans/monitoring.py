@@ -5,6 +5,10 @@ it to the end of the available input (``availableNow``) through a
 checkpointed, idempotent sink under the shared folder, and return the final
 table. Re-running a job against the same checkpoint resumes where it
 stopped; a replayed micro-batch overwrites its own output.
+
+The windowed jobs over the log set no watermark: rows may come in any order and
+always count in their own window. Their state is one row per window of time,
+however many requests there are.
 """
 
 from __future__ import annotations
@@ -19,18 +23,16 @@ from cardrisk.session import fresh_dir
 from cardrisk.sources.tables import read_stream, read_table
 from cardrisk.streaming.sinks import latest_by_key, run_to_end
 
-# How long the stream keeps a window open for late rows (the log ships rows up to 90 minutes late).
-LOG_LATENESS = "3 hours"
-
 
 def _stream_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or fresh_dir(spark, name)
 
 
-def scoring_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def scoring_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute traffic, errors, flagged share and latency quantiles, computed as a stream."""
     wd = _stream_dir(spark, "dashboard", work_dir)
-    log = read_stream(spark, data_dir, "scoring_log").withWatermark("ts", LOG_LATENESS)
+    log = read_stream(spark, data_dir, "scoring_log", max_files_per_trigger)
     run_to_end(mon.dashboard_aggs(log), f"{wd}/out", f"{wd}/checkpoint", transform=mon.dashboard_figures)
     return latest_by_key(spark, f"{wd}/out", ["window_start"])
 
@@ -108,10 +110,11 @@ UNION ALL SELECT 'all', coalesce(sum(bs), 0), count(*) FROM ok
 """
 
 
-def windowed_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def windowed_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-second prediction rates over 1-minute windows and flagged share over sliding 5-minute windows."""
     wd = _stream_dir(spark, "rates", work_dir)
-    log = read_stream(spark, data_dir, "scoring_log").withWatermark("ts", LOG_LATENESS)
+    log = read_stream(spark, data_dir, "scoring_log", max_files_per_trigger)
     # Two window sizes are two stateful aggregations, so they run as two stream queries.
     run_to_end(mon.rate_1m(log), f"{wd}/rate", f"{wd}/checkpoint-rate",
                transform=lambda b: b.select(F.col("w.start").alias("window_start"), "w", "f", "l"))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from cardrisk.operators import model as md
 from cardrisk.operators import pipeline as pl
 from cardrisk.operators import requests as rq
+from cardrisk.operators.registry import serving_version
 from cardrisk.plans.modeling import bundle_path
 from cardrisk.session import fresh_dir
-from cardrisk.sources.tables import read_stream
+from cardrisk.sources.tables import read_stream, read_table
 from cardrisk.streaming.sinks import latest_by_key
 
-# Retries of a request arrive within this time of each other (late arrivals up to 2 hours).
-RETRY_WINDOW = "3 hours"
 OUTPUT = ["request_id", "item", "received_at", "probability", "prediction", "is_fraud", "threshold", "model_version"]
 
 
@@ -29,12 +28,23 @@ def score_parsed(parsed: DataFrame, meta: dict, model) -> DataFrame:
                          F.lit(meta["version"]).alias("model_version"))
 
 
+def serving_bundle(spark: SparkSession, data_dir: str, bundle: str):
+    """A saved bundle under the version and threshold that the registry serves now."""
+    meta, model = pl.load_bundle(spark, bundle)
+    serving = serving_version(read_table(spark, data_dir, "model_versions"))
+    threshold = 0.5 if serving["threshold"] is None else serving["threshold"]
+    return {**meta, "version": serving["model_version"], "threshold": threshold}, model
+
+
 def scoring_stream(spark: SparkSession, data_dir: str, work_dir: str, bundle: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Run the request stream to the end of its input; resumes from ``work_dir``'s checkpoint."""
-    meta, model = pl.load_bundle(spark, bundle)
-    requests = (read_stream(spark, data_dir, "score_requests", max_files_per_trigger)
-                .withWatermark("received_at", RETRY_WINDOW).dropDuplicatesWithinWatermark(["request_id"]))
+    """Run the request stream to the end of its input; resumes from ``work_dir``'s checkpoint.
+
+    Requests may arrive in any order, so every id seen stays in the state store, one small row each,
+    and no row is ever too late.
+    """
+    meta, model = serving_bundle(spark, data_dir, bundle)
+    requests = read_stream(spark, data_dir, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
     parsed = rq.parse_requests(requests, keep=(), dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -59,8 +69,6 @@ def stream_score_requests(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores computed over the whole request table at once (what the stream must equal)."""
-    from cardrisk.sources.tables import read_table
-
-    meta, model = pl.load_bundle(spark, bundle_path(spark, data_dir))
+    meta, model = serving_bundle(spark, data_dir, bundle_path(spark, data_dir))
     parsed = rq.parse_requests(read_table(spark, data_dir, "score_requests"), keep=())
     return score_parsed(parsed.filter("valid"), meta, model).select(*OUTPUT)

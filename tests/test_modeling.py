@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cardrisk.operators import model as md
 from cardrisk.plans import modeling as mo
 from cardrisk.sources.tables import read_table
 
@@ -22,3 +23,14 @@ def test_batch_scoring_keeps_every_row_and_nulls_invalid_ones(spark, odd_dir):
     assert scored.filter((F.col("prediction") == 1) != F.col("is_fraud")).count() == 0
     again = mo.score_history_batch(spark, odd_dir).repartition(3)
     assert again.exceptAll(out).count() == 0
+
+
+def test_classifier_scores_do_not_depend_on_partitioning_and_follow_the_data(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.01", "card_txns").filter("Class IS NOT NULL").dropDuplicates(["txn_id"]).cache()
+    few = {"trees": 3, "depth": 3}
+    scores = []
+    for train in (rows.repartition(3), rows.repartition(7, "Amount"), rows.filter("txn_id % 3 != 0")):
+        model = md.fit_gbt(train, ["V10", "V14", "Amount"], params=few)
+        scores.append({r.txn_id: r.probability for r in md.score(model, rows, ["V10", "V14", "Amount"]).collect()})
+    assert scores[0] == scores[1]
+    assert scores[0] != scores[2]

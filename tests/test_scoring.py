@@ -17,8 +17,8 @@ def test_stream_equals_batch_and_survives_a_restart(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="scoring-")
     for t in ("card_txns", "model_scores", "model_versions"):
         read_table(spark, odd_dir, t).write.parquet(f"{src}/{t}.parquet")
-    reqs.filter("half = 1").drop("half").repartition(2).write.parquet(f"{src}/score_requests.parquet")
+    reqs.filter("half = 1").drop("half").repartition(4).write.parquet(f"{src}/score_requests.parquet")
     sc.stream_score_requests(spark, src, work_dir=work, max_files_per_trigger=1)
-    reqs.filter("half = 2").drop("half").repartition(2).write.mode("append").parquet(f"{src}/score_requests.parquet")
+    reqs.filter("half = 2").drop("half").repartition(4).write.mode("append").parquet(f"{src}/score_requests.parquet")
     resumed = sc.stream_score_requests(spark, src, work_dir=work, max_files_per_trigger=1)
     assert_frames_match(resumed, batch, ["request_id", "item"])

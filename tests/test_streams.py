@@ -30,6 +30,16 @@ def test_merge_resumes_after_stop_without_double_counting(spark, odd_dir):
     assert_frames_match(resumed, duck(odd_dir, mo.MERGE_TXN_CORRECTIONS_SQL), ["txn_id"])
 
 
+@pytest.mark.parametrize("job", ["scoring_dashboard", "windowed_rates"])
+def test_log_rows_count_in_their_window_whatever_the_order_of_files(spark, data_root, job):
+    d = f"{data_root}/sf0.01"
+    src = tempfile.mkdtemp(prefix="log-")
+    read_table(spark, d, "scoring_log").repartition(6).write.parquet(f"{src}/scoring_log.parquet")
+    out = getattr(mo, job)(spark, src, max_files_per_trigger=1)
+    keys = ["window_start"] if job == "scoring_dashboard" else ["kind", "window_start"]
+    assert_frames_match(out, duck(d, getattr(mo, f"{job.upper()}_SQL")), keys)
+
+
 def _brute_force_alerts(log: pd.DataFrame) -> set:
     """Evaluates every 30-second instant directly from the rows in its trailing window."""
     bounds = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0]
