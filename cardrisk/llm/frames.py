@@ -51,6 +51,17 @@ def fold(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
 
 
+def first_by_hash(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, the first in a hash order of ``key``: the same ones on every run.
+
+    Of a large table only about twice as many rows are sorted, so no task gathers more.
+    """
+    order, n = F.xxhash64(key), rows.count()
+    if n > 4 * max_rows:
+        rows = rows.where(order < F.lit(-(2**63) + 2**65 * max_rows // n))
+    return rows.orderBy(order, key).limit(max_rows)
+
+
 def training_labels(labels: DataFrame, label: str, max_rows: int | None = None) -> DataFrame:
     """Labelled rows that a model may learn from: one per document, label known, not held out.
 
@@ -63,7 +74,7 @@ def training_labels(labels: DataFrame, label: str, max_rows: int | None = None)
         .agg(F.max(label).cast("int").alias("label"))
     )
     if max_rows is not None:
-        rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        rows = first_by_hash(rows, "doc_id", max_rows)
     return rows
 
 
