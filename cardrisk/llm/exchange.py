@@ -63,7 +63,7 @@ def packed(p: Places, n: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(n + 1))
     parts = [(int(b), order[ends[b] : ends[b + 1]]) for b in np.flatnonzero(np.diff(ends))]
-    shrink = zstandard.ZstdCompressor(level=1).compress
+    shrink = zstandard.ZstdCompressor(level=3).compress
     rows = [(b, shrink(p.keys[part].tobytes()), planes(p.at[part].astype(np.int32)), False) for b, part in parts]
     if len(p.done):
         rows.append((int(p.ids[0] % n), b"", planes(np.sort(p.done).astype(np.int32)), True))
