@@ -71,3 +71,22 @@ def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], o
     j = s.join(F.broadcast(offs), ["__pid", *keys])
     return j.withColumn(out, (F.col("__off") + F.col("__idx") - F.col("__first")).cast("long")).drop(
         "__pid", "__idx", "__first", "__off")
+
+
+def totals_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """``df`` with running totals: for each ``new: column`` of ``sums``, its sum over the rows before in the group.
+
+    ``order`` must be unique within a group. Rows are range-partitioned, so the window spans one partition's
+    share of a group, and the totals of earlier partitions (a partitions x groups table) are added.
+    """
+    keys = list(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A second evaluation could draw other bounds: all readers share one materialised copy.
+    rows = df.repartitionByRange(n, *map(F.col, keys), *order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("__pid", *keys).agg(*[F.sum(c).alias(f"__{new}") for new, c in sums.items()])
+    parts = parts.select("__pid", *keys, *[F.coalesce(F.sum(f"__{new}").over(earlier), F.lit(0)).alias(f"__{new}") for new in sums])
+    inside = Window.partitionBy("__pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({new: F.coalesce(F.sum(c).over(inside), F.lit(0)) for new, c in sums.items()})
+    both = rows.join(F.broadcast(parts), ["__pid", *keys])
+    return both.withColumns({new: F.col(new) + F.col(f"__{new}") for new in sums}).drop("__pid", *[f"__{new}" for new in sums])

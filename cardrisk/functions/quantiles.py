@@ -1,14 +1,9 @@
 """Exact interpolated quantiles that scale past one task's memory.
 
-Spark's exact ``percentile`` aggregate keeps a map of every distinct value of a
-group inside one task. That is fine for small groups and fatal for a column of
-a 100 TB table. :func:`exact_quantiles` first counts each group; groups up to
-``local_limit`` values use ``percentile``, larger ones use distributed rank
-selection: each round builds a ``bins``-bucket equal-width histogram of the
-values still in play (one scan, bounded output), keeps only the bucket holding
-the wanted rank, and stops once that bucket is a single value or small enough
-to collect. The answer is exact in both paths; only the amount of data that
-ever meets in one place differs.
+Order statistics are found by histogram refinement. Every round counts the values of each open range
+in equal-width bins, in one aggregate with map-side combine, and goes on with the bins that hold a
+wanted rank. A range is settled once all its values are equal. Values never meet in one place: a
+round returns at most ranges x bins counts, whatever the size of the table.
 
 Quantiles interpolate linearly between order statistics, the rule of numpy,
 pandas, DuckDB's ``quantile_cont`` and Spark's ``percentile``.
@@ -17,148 +12,99 @@ pandas, DuckDB's ``quantile_cont`` and Spark's ``percentile``.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOCAL_LIMIT = 2_000_000
-FINAL_LIMIT = 50_000
 BINS = 1024
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    local_limit: int = LOCAL_LIMIT,
-    bins: int = BINS,
-    final_limit: int = FINAL_LIMIT,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
     """(keys..., q, value) for each group of ``keys`` and each q in ``probs``.
 
-    NULL values are ignored; a group with no values gets no rows.
+    NULL and NaN are ignored, infinite values count; a group with no values gets no rows.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    # Several passes read the values: keep them for the duration of the computation only.
-    vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull()).persist()
+    v = F.col("v")
+    # Every round reads the values: keep them for the duration of the computation only.
+    vals = df.select(*keys, F.col(value).cast("double").alias("v")).filter(v.isNotNull() & ~F.isnan(v)).persist()
     try:
-        stats = vals.groupBy(*keys).agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        finite = F.when(F.abs(v) <= sys.float_info.max, v)
+        stats = vals.groupBy(*keys).agg(
+            F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.min(finite).alias("first"), F.max(finite).alias("last")
+        ).collect()
         key_fields = [f for f in vals.schema.fields if f.name in keys]
-        out_schema = T.StructType(key_fields + [T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())])
-        if not stats:
-            return spark.createDataFrame([], out_schema)
-        if max(r["n"] for r in stats) <= local_limit:
-            arr = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]))
-            got = vals.groupBy(*keys).agg(arr.alias("qs"))
-            probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-            rows = got.select(
-                *keys, F.explode(F.arrays_zip(probs_arr.alias("q"), F.col("qs").alias("value"))).alias("z")
-            ).select(*keys, F.col("z.q").alias("q"), F.col("z.value").alias("value")).collect()
-            # groups x quantiles rows: a bounded result, handed back as a small table.
-            return spark.createDataFrame([tuple(r) for r in rows], out_schema)
-        return _select_ranks(vals, keys, key_fields, stats, probs, bins, final_limit, out_schema)
+        # Each wanted rank, and the range (group, lowest, highest value, rows below) that holds it.
+        ranks = {}
+        for r in stats:
+            if r["n"]:
+                group = tuple(r[k] for k in keys)
+                for p in probs:
+                    at = p * (r["n"] - 1)
+                    for rank in (math.floor(at), math.ceil(at)):
+                        ranks[group, rank] = (group, r["lo"], r["hi"], 0)
+        spans = {tuple(r[k] for k in keys): (r["first"], r["last"]) for r in stats}
+        while wide := sorted({x for x in ranks.values() if x[1] != x[2]}, key=repr):
+            counts = _bin_counts(vals, keys, key_fields, [(*x[:3], *_grid(x, spans, bins)) for x in wide], bins)
+            number = {x: i for i, x in enumerate(wide)}
+            for (group, rank), x in ranks.items():
+                below = x[3]
+                for _, n, lo, hi in counts.get(number.get(x), ()):
+                    if below + n > rank:
+                        ranks[group, rank] = (group, lo, hi, below)
+                        break
+                    below += n
+        rows = []
+        for r in stats:
+            group = tuple(r[k] for k in keys)
+            for p in probs if r["n"] else ():
+                at = p * (r["n"] - 1)
+                a, b = ranks[group, math.floor(at)][1], ranks[group, math.ceil(at)][1]
+                rows.append((*group, float(p), a if a == b else a + (b - a) * (at - math.floor(at))))
+        # groups x quantiles rows: a bounded result, handed back as a small table.
+        schema = T.StructType([*key_fields, T.StructField("q", T.DoubleType()), T.StructField("value", T.DoubleType())])
+        return df.sparkSession.createDataFrame(rows, schema)
     finally:
         vals.unpersist()
 
 
-def _select_ranks(vals, keys, key_fields, stats, probs, bins, final_limit, out_schema):
-    spark = vals.sparkSession
-    # One target per (group, order statistic); a quantile needs two neighbours.
-    targets = {}
-    wanted = []
-    for r in stats:
-        key = tuple(r[k] for k in keys)
-        n = r["n"]
-        for p in probs:
-            pos = p * (n - 1)
-            lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-            wanted.append((key, p, pos, lo_rank, hi_rank))
-            for rank in (lo_rank, hi_rank):
-                targets.setdefault((key, rank), {"lo": r["lo"], "hi": r["hi"], "below": 0, "value": None})
-    found = {}
-    rounds = 0
-    while True:
-        pending = {t: s for t, s in targets.items() if t not in found}
-        for t, s in list(pending.items()):
-            if s["lo"] == s["hi"]:
-                found[t] = s["lo"]
-                del pending[t]
-        if not pending:
-            break
-        rounds += 1
-        tids = list(pending)
-        rows = [(i, *tids[i][0], s["lo"], s["hi"]) for i, s in enumerate(pending[t] for t in tids)]
-        tschema = T.StructType(
-            [T.StructField("tid", T.IntegerType())] + key_fields
-            + [T.StructField("t_lo", T.DoubleType()), T.StructField("t_hi", T.DoubleType())]
-        )
-        # The target table has one row per wanted order statistic: bounded by
-        # groups x quantiles, so broadcasting it is safe at any data size.
-        tdf = F.broadcast(spark.createDataFrame(rows, tschema))
-        cond = [vals[k].eqNullSafe(tdf[k]) for k in keys] + [vals["v"] >= tdf["t_lo"], vals["v"] <= tdf["t_hi"]]
-        inrange = vals.join(tdf, cond).select("tid", "v", "t_lo", "t_hi")
-        counts = {r["tid"]: r["c"] for r in inrange.groupBy("tid").agg(F.count("v").alias("c")).collect()}
-        small = [i for i in range(len(tids)) if counts.get(i, 0) <= final_limit]
-        if small:
-            got = (
-                inrange.filter(F.col("tid").isin(small)).groupBy("tid")
-                .agg(F.sort_array(F.collect_list("v")).alias("vs")).collect()
-            )
-            for r in got:
-                t = tids[r["tid"]]
-                found[t] = r["vs"][t[1] - pending[t]["below"]]
-        big = [i for i in range(len(tids)) if i not in set(small)]
-        if not big:
-            continue
-        width = (F.col("t_hi") - F.col("t_lo")) / bins
-        b = F.least(F.floor((F.col("v") - F.col("t_lo")) / width), F.lit(bins - 1)).cast("int")
-        hist = (
-            inrange.filter(F.col("tid").isin(big))
-            .groupBy("tid", b.alias("b"))
-            .agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-            .collect()
-        )
-        per = {}
-        for r in hist:
-            per.setdefault(r["tid"], []).append((r["b"], r["c"], r["mn"], r["mx"]))
-        for i in big:
-            t = tids[i]
-            s = targets[t]
-            cum = s["below"]
-            for _, c, mn, mx in sorted(per[i]):
-                if cum + c > t[1]:
-                    s["lo"], s["hi"], s["below"] = mn, mx, cum
-                    break
-                cum += c
-    rows = []
-    for key, p, pos, lo_rank, hi_rank in wanted:
-        a, b = found[(key, lo_rank)], found[(key, hi_rank)]
-        rows.append((*key, float(p), a + (b - a) * (pos - lo_rank)))
-    return spark.createDataFrame(rows, out_schema)
-
-
-def quantiles_wide(long: DataFrame, keys: Sequence[str], named: dict, value: str = "value", local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def _grid(span: tuple, finite: dict, bins: int) -> tuple[float, float]:
+    """Start and width of the bins over the finite part of a range."""
+    first, last = finite[span[0]]
+    lo, hi = (first if math.isinf(span[1]) else span[1]), (last if math.isinf(span[2]) else span[2])
+    if lo is None or hi is None:
+        return 0.0, 1.0
+    return lo, max(hi / bins - lo / bins, sys.float_info.min)
+
+
+def _bin_counts(vals: DataFrame, keys: list[str], key_fields: list, spans: list[tuple], bins: int) -> dict[int, list[tuple]]:
+    """For each range, its non-empty bins in order: ``(bin, rows, lowest, highest)``; infinite values have bins of their own."""
+    double = [T.StructField(f"__{c}", T.DoubleType()) for c in ("lo", "hi", "start", "width")]
+    schema = T.StructType([T.StructField("__range", T.IntegerType()), *(T.StructField(f"__{f.name}", f.dataType) for f in key_fields), *double])
+    # One row for each open range, at most two for each group and quantile: safe to broadcast at any data size.
+    ranges = F.broadcast(vals.sparkSession.createDataFrame([(i, *g, *x) for i, (g, *x) in enumerate(spans)], schema))
+    v = F.col("v")
+    held = vals.join(ranges, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] + [v >= F.col("__lo"), v <= F.col("__hi")])
+    inner = F.least(F.floor(F.least((v - F.col("__start")) / F.col("__width"), F.lit(float(bins)))), F.lit(bins - 1)).cast("int")
+    at = F.when(v == float("-inf"), -1).when(v == float("inf"), bins).otherwise(inner)
+    rows = held.groupBy("__range", at.alias("b")).agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    out: dict[int, list[tuple]] = {}
+    for r in sorted(rows, key=lambda r: r["b"]):
+        out.setdefault(r["__range"], []).append((r["b"], r["n"], r["lo"], r["hi"]))
+    return out
+
+
+def quantiles_wide(long: DataFrame, keys: Sequence[str], named: dict, value: str = "value") -> DataFrame:
     """One row per group with one column per named quantile, e.g. ``{"q1": 0.25}``."""
-    qs = exact_quantiles(long, value, list(named.values()), keys=keys, local_limit=local_limit)
+    qs = exact_quantiles(long, value, list(named.values()), keys=keys)
     return qs.groupBy(*keys).agg(
         *[F.max(F.when(F.col("q") == float(p), F.col("value"))).alias(name) for name, p in named.items()]
     )
 
 
-def quantile_columns(df: DataFrame, cols: Sequence[str], probs: Sequence[float], local_limit: int = LOCAL_LIMIT) -> dict:
-    """{column: {q: value}} for a few columns: small fitted state for the driver."""
-    long = unpivot(df, cols)
-    got = exact_quantiles(long, "value", probs, keys=["feature"], local_limit=local_limit).collect()
-    out = {c: {} for c in cols}
-    for r in got:
-        out[r["feature"]][r["q"]] = r["value"]
-    return out
-
-
 def unpivot(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: str = "feature", value: str = "value") -> DataFrame:
     """Long form (ids..., feature, value) of numeric columns, values as double."""
     return df.select(*ids, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(list(ids), list(cols), name, value)

@@ -68,24 +68,39 @@ def interaction_features(df: DataFrame) -> DataFrame:
 
 
 
-def fit_amount_stats(train: DataFrame, col: str = "Amount") -> dict:
-    """Mean and sample sd of the amount, and its interpolated p95 and p99.
+def fit_amount_scale(train: DataFrame, col: str = "Amount") -> dict:
+    """Mean and sample sd of the amount."""
+    row = train.agg(F.avg(col).alias("mean"), F.stddev_samp(col).alias("sd")).first()
+    return {"mean": row["mean"], "sd": row["sd"]}
+
+
+def fit_high_value(train: DataFrame, col: str = "Amount") -> dict:
+    """The interpolated 95th percentile of the amount."""
+    q = quantiles_wide(unpivot(train, [col]), ["feature"], {"p95": 0.95}).first()
+    return {"p95": q["p95"] if q else None}
+
+
+def fit_amount_bins(train: DataFrame, col: str = "Amount") -> dict:
+    """Inner edges of the amount bins, and the 95th and 99th percentile.
 
-    The amount bins use the 20/40/60/80th percentiles of the amount capped at
-    its p99, which needs a second quantile pass once p99 is known.
+    The edges are the 20/40/60/80th percentiles of the amount capped at its p99, which needs a
+    second quantile pass once p99 is known.
     """
-    row = train.agg(F.avg(col).alias("mean"), F.stddev_samp(col).alias("sd")).first()
-    q = quantiles_wide(unpivot(train, [col]), ["feature"], {"p95": 0.95, "p99": 0.99}).first()
-    state = {"mean": row["mean"], "sd": row["sd"], "p95": q["p95"] if q else None, "p99": q["p99"] if q else None}
-    edges = []
-    if state["p99"] is not None:
-        capped = train.select(F.least(F.col(col), F.lit(state["p99"])).alias("capped"))
+    amounts = train.select(col).persist()
+    try:
+        q = quantiles_wide(unpivot(amounts, [col]), ["feature"], {"p95": 0.95, "p99": 0.99}).first()
+        if q is None:
+            return {"p95": None, "p99": None, "edges": []}
+        capped = amounts.select(F.least(F.col(col), F.lit(q["p99"])).alias("capped"))
         e = quantiles_wide(unpivot(capped, ["capped"]), ["feature"], {"e1": 0.2, "e2": 0.4, "e3": 0.6, "e4": 0.8}).first()
-        for k in ("e1", "e2", "e3", "e4"):
-            if e[k] not in edges:
-                edges.append(e[k])
-    state["edges"] = sorted(edges)
-    return state
+        return {"p95": q["p95"], "p99": q["p99"], "edges": sorted({e[k] for k in ("e1", "e2", "e3", "e4")})}
+    finally:
+        amounts.unpersist()
+
+
+def fit_amount_stats(train: DataFrame, col: str = "Amount") -> dict:
+    """All statistics of the amount that the feature chain uses."""
+    return fit_amount_scale(train, col) | fit_amount_bins(train, col)
 
 
 def amount_zscore_expr(state: dict, col: str = "Amount"):

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -306,19 +308,52 @@ def hourly_fraud_rate(df: DataFrame) -> DataFrame:
 
 
 def pairwise_corr(df: DataFrame, pairs: Sequence[tuple]) -> DataFrame:
-    """(a, b, corr, n) per column pair, over rows where both are present.
+    """(a, b, corr, n) per column pair, over rows where both are present (NaN counts as missing).
 
-    Each row is exploded into the pairs and one small ``corr`` aggregate runs
-    per pair; the partial aggregate sits right after the explode, so only
-    pairs x tasks rows are shuffled. A constant side gives NULL.
+    Every partition adds up its Arrow batches as small matrices and sends one row per pair; these are
+    merged around the common mean. A constant side gives NULL.
     """
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y")) for a, b in pairs])
-    long = df.select(F.explode(entries).alias("e")).select("e.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    g = long.groupBy("a", "b").agg(F.corr(F.when(both, F.col("x")), F.when(both, F.col("y"))).alias("corr"),
-                                   F.count_if(both).alias("n"))
-    return g.select("a", "b", F.when(F.col("n") >= 2, nan_to_null("corr")).alias("corr"), F.col("n").cast("long"))
+    pairs = list(pairs)
+    cols = sorted({c for pair in pairs for c in pair})
+    left, right = (np.array([cols.index(pair[side]) for pair in pairs]) for side in (0, 1))
+
+    def sums(batches):
+        shift, total = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            known = ~np.isnan(x)
+            if shift is None:  # values near the data keep the sums of squares exact
+                shift = np.where(known.any(axis=0), x[known.argmax(axis=0), np.arange(len(cols))], 0.0)
+            z, w = np.where(known, x - shift, 0.0), known.astype(float)
+            total = total + np.stack([w.T @ w, z.T @ w, (z * z).T @ w, z.T @ z])
+        if shift is None:
+            return
+        n, first, squares, products = total
+        size = np.maximum(n, 1)
+        spread = squares - first**2 / size
+        spread[spread < 1e-13 * squares] = 0.0  # equal values up to rounding
+        mean, both = shift[:, None] + first / size, products - first * first.T / size
+        there, back = (left, right), (right, left)
+        parts = {"n": n[there], "mx": mean[there], "my": mean[back], "xx": spread[there], "yy": spread[back], "xy": both[there]}
+        names = {"a": [p[0] for p in pairs], "b": [p[1] for p in pairs]}
+        yield pa.RecordBatch.from_pydict(names | parts)
+
+    schema = "a string, b string, n double, mx double, my double, xx double, yy double, xy double"
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(sums, schema)
+    pair = Window.partitionBy("a", "b")
+    centre = lambda m: F.try_divide(F.sum(F.col("n") * F.col(m)).over(pair), F.sum("n").over(pair))
+    parts = parts.withColumns({"cx": centre("mx"), "cy": centre("my")})
+    dx, dy = F.col("mx") - F.col("cx"), F.col("my") - F.col("cy")
+    g = parts.groupBy("a", "b").agg(
+        F.sum("n").cast("long").alias("n"), F.max("cx").alias("cx"), F.max("cy").alias("cy"), F.sum(F.col("xx") + F.col("n") * dx * dx).alias("xx"),
+        F.sum(F.col("yy") + F.col("n") * dy * dy).alias("yy"), F.sum(F.col("xy") + F.col("n") * dx * dy).alias("xy"),
+    )
+    # The mean of equal values can be off in its last digit.
+    varies = lambda s, c: F.col(s) > F.col("n") * F.pow(F.col(c) * 1e-14, 2)
+    corr = F.when((F.col("n") >= 2) & varies("xx", "cx") & varies("yy", "cy"), F.col("xy") / (F.sqrt("xx") * F.sqrt("yy")))
+    return g.withColumn("corr", corr).select("a", "b", nan_to_null("corr").alias("corr"), "n")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = ["Time"] + [f"V{i}" for i in range(1, 20)]) -> DataFrame:

@@ -45,7 +45,7 @@ SELECT txn_id, CASE WHEN Amount > -1 THEN ln(1 + Amount) END AS log_amount, sqrt
 
 
 def amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_amount_stats(training_rows(spark, data_dir))
+    state = fe.fit_amount_scale(training_rows(spark, data_dir))
     return history(spark, data_dir).select("txn_id", fe.amount_zscore_expr(state).alias("amount_zscore"))
 
 
@@ -55,7 +55,7 @@ SELECT txn_id, (Amount - (SELECT avg(Amount) FROM T)) / ((SELECT stddev_samp(Amo
 
 
 def amount_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_amount_stats(training_rows(spark, data_dir))
+    state = fe.fit_amount_bins(training_rows(spark, data_dir))
     return history(spark, data_dir).select("txn_id", fe.amount_bin_expr(state).alias("amount_bin"))
 
 
@@ -67,7 +67,7 @@ SELECT txn_id, CASE WHEN Amount IS NOT NULL THEN CAST((SELECT count(*) FROM e WH
 
 
 def high_value_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_amount_stats(training_rows(spark, data_dir))
+    state = fe.fit_high_value(training_rows(spark, data_dir))
     return history(spark, data_dir).select("txn_id", fe.high_value_expr(state).alias("is_high_value"))
 
 
@@ -168,7 +168,7 @@ def _amount_frame(df: DataFrame, state: dict) -> DataFrame:
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise Amount, log amount and amount z-score by training mean and population sd."""
     train = training_rows(spark, data_dir)
-    state = fe.fit_amount_stats(train)
+    state = fe.fit_amount_scale(train)
     cols = ["Amount", "log_amount", "amount_zscore"]
     params = fe.fit_standard(_amount_frame(train, state), cols)
     return _amount_frame(history(spark, data_dir), state).select(

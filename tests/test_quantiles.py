@@ -4,16 +4,25 @@ import pytest
 from cardrisk.functions.quantiles import exact_quantiles
 
 
-@pytest.mark.parametrize("local_limit", [0, 10_000_000])
-def test_distributed_selection_equals_numpy(spark, local_limit):
+@pytest.mark.parametrize("bins", [8, 1024])
+def test_selection_equals_numpy(spark, bins):
     rng = np.random.default_rng(4)
     a = np.concatenate([rng.lognormal(0, 2, 3000), np.zeros(1500), np.full(700, 9.99)])
     b = rng.normal(0, 1, 401)
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("b", None), ("c", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", probs, keys=["g"], local_limit=local_limit,
-                                                                   bins=8, final_limit=50).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", probs, keys=["g"], bins=bins).collect()}
     for g, vals in (("a", a), ("b", b), ("c", np.array([5.0]))):
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+
+
+def test_infinite_values_and_wide_ranges_end(spark):
+    inf = float("inf")
+    rows = [("a", x) for x in (-inf, -1.7e308, 1e-300, 2.0, 1.7e308, inf, inf)] + [("b", inf), ("b", -inf), ("c", None), ("d", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "v", [0.0, 0.5, 1.0], keys=["g"]).collect()}
+    assert [got["a", q] for q in (0.0, 0.5, 1.0)] == [-inf, 2.0, inf]
+    assert [got["b", q] for q in (0.0, 1.0)] == [-inf, inf]
+    assert {g for g, _ in got} == {"a", "b"}
