@@ -81,6 +81,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV files with a header as the table ``name``, in its declared column order and types.
+
+    Empty fields are NULL, and so are values that do not fit their type. Tables with nested columns have no CSV form.
+    """
+    return spark.read.schema(SCHEMAS[name]).option("header", True).option("enforceSchema", False).csv(path)
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream with its declared schema.
 
