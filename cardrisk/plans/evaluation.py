@@ -259,7 +259,7 @@ FROM j GROUP BY ALL
 
 def psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of the amount between the first day of history and the rest."""
-    h = history(spark, data_dir)
+    h = history(spark, data_dir, columns=["Time", "Amount"])
     ref = h.filter((F.col("Time") >= 0) & (F.col("Time") < 86400)).select(F.lit("reference").alias("side"), F.col("Amount").alias("value"))
     cmp_ = h.filter(F.col("Time") >= 86400).select(F.lit("comparison").alias("side"), F.col("Amount").alias("value"))
     out = drift.psi_long(ref.unionByName(cmp_).withColumn("feature", F.lit("Amount")))

@@ -21,7 +21,7 @@ def _q(c):
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.time_features(history(spark, data_dir)).select("txn_id", *fe.TIME_FEATURES)
+    return fe.time_features(history(spark, data_dir, columns=["Time"])).select("txn_id", *fe.TIME_FEATURES)
 
 
 _HOUR = "CAST(floor(((Time % 86400 + 86400) % 86400) / 3600) AS INTEGER)"
@@ -36,7 +36,7 @@ FROM L
 
 
 def amount_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.amount_transforms(history(spark, data_dir)).select("txn_id", "log_amount", "amount_sqrt")
+    return fe.amount_transforms(history(spark, data_dir, columns=["Amount"])).select("txn_id", "log_amount", "amount_sqrt")
 
 
 AMOUNT_TRANSFORMS_SQL = WITH_HISTORY + """
@@ -45,8 +45,8 @@ SELECT txn_id, CASE WHEN Amount > -1 THEN ln(1 + Amount) END AS log_amount, sqrt
 
 
 def amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_amount_scale(training_rows(spark, data_dir))
-    return history(spark, data_dir).select("txn_id", fe.amount_zscore_expr(state).alias("amount_zscore"))
+    state = fe.fit_amount_scale(training_rows(spark, data_dir, ["Amount"]))
+    return history(spark, data_dir, columns=["Amount"]).select("txn_id", fe.amount_zscore_expr(state).alias("amount_zscore"))
 
 
 AMOUNT_ZSCORE_SQL = WITH_HISTORY + """
@@ -55,8 +55,8 @@ SELECT txn_id, (Amount - (SELECT avg(Amount) FROM T)) / ((SELECT stddev_samp(Amo
 
 
 def amount_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_amount_bins(training_rows(spark, data_dir))
-    return history(spark, data_dir).select("txn_id", fe.amount_bin_expr(state).alias("amount_bin"))
+    state = fe.fit_amount_bins(training_rows(spark, data_dir, ["Amount"]))
+    return history(spark, data_dir, columns=["Amount"]).select("txn_id", fe.amount_bin_expr(state).alias("amount_bin"))
 
 
 AMOUNT_BIN_SQL = WITH_HISTORY + """
@@ -67,8 +67,8 @@ SELECT txn_id, CASE WHEN Amount IS NOT NULL THEN CAST((SELECT count(*) FROM e WH
 
 
 def high_value_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = fe.fit_high_value(training_rows(spark, data_dir))
-    return history(spark, data_dir).select("txn_id", fe.high_value_expr(state).alias("is_high_value"))
+    state = fe.fit_high_value(training_rows(spark, data_dir, ["Amount"]))
+    return history(spark, data_dir, columns=["Amount"]).select("txn_id", fe.high_value_expr(state).alias("is_high_value"))
 
 
 HIGH_VALUE_FLAG_SQL = WITH_HISTORY + """
@@ -89,10 +89,10 @@ SELECT txn_id, V1 * V2 AS V1_x_V2, V3 * V4 AS V3_x_V4, V14 * V17 AS V14_x_V17,
 
 def encode_binary(spark: SparkSession, data_dir: str, col: str = "card_present") -> DataFrame:
     """0/1 code of a two-valued text column by sorted training levels; unseen values are flagged."""
-    levels = fe.fit_levels(training_rows(spark, data_dir), col)
+    levels = fe.fit_levels(training_rows(spark, data_dir, [col]), col)
     if len(levels) != 2:
         raise ValueError(f"{col} has {len(levels)} training levels; binary encoding needs exactly 2")
-    return history(spark, data_dir).select(
+    return history(spark, data_dir, columns=[col]).select(
         "txn_id", fe.binary_code_expr(levels, col).alias(f"{col}_code"), fe.unseen_expr(levels, col).alias("unseen"))
 
 
@@ -105,7 +105,7 @@ SELECT txn_id, CASE WHEN card_present = a THEN 0 WHEN card_present = b THEN 1 EN
 
 def encode_one_hot(spark: SparkSession, data_dir: str, col: str = "entry_mode") -> DataFrame:
     """Long-form one-hot indicators for every training level but the first (code-point order)."""
-    levels = fe.fit_levels(training_rows(spark, data_dir), col)
+    levels = fe.fit_levels(training_rows(spark, data_dir, [col]), col)
     kept = levels[1:]
     if not kept:
         return history(spark, data_dir).select("txn_id", F.lit(None).cast("string").alias("level"),
@@ -113,7 +113,7 @@ def encode_one_hot(spark: SparkSession, data_dir: str, col: str = "entry_mode")
     c = F.col(col)
     entries = [F.struct(F.lit(lv).alias("level"), F.coalesce((c == F.lit(lv)).cast("int"), F.lit(0)).alias("indicator"))
                for lv in kept]
-    return history(spark, data_dir).select("txn_id", F.explode(F.array(*entries)).alias("e")).select(
+    return history(spark, data_dir, columns=[col]).select("txn_id", F.explode(F.array(*entries)).alias("e")).select(
         "txn_id", "e.level", F.col("e.indicator").cast("int").alias("indicator"))
 
 
@@ -126,8 +126,8 @@ SELECT txn_id, level, CAST(coalesce(entry_mode = level, false) AS INTEGER) AS in
 
 def encode_frequency(spark: SparkSession, data_dir: str, col: str = "merchant_id") -> DataFrame:
     """Share of training rows holding each value; NULL or unseen values score 0."""
-    freqs = fe.fit_frequencies(training_rows(spark, data_dir), col)
-    out = fe.apply_frequency(history(spark, data_dir), freqs, col, "merchant_freq")
+    freqs = fe.fit_frequencies(training_rows(spark, data_dir, [col]), col)
+    out = fe.apply_frequency(history(spark, data_dir, columns=[col]), freqs, col, "merchant_freq")
     return out.select("txn_id", "merchant_freq")
 
 
@@ -139,7 +139,7 @@ SELECT L.txn_id, coalesce(f.share, 0.0) AS merchant_freq FROM L LEFT JOIN f ON L
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoding each text column gets, frozen from its training cardinality."""
-    train = training_rows(spark, data_dir)
+    train = training_rows(spark, data_dir, TEXT_COLUMNS)
     row = train.agg(*[F.count_distinct(c).alias(c) for c in TEXT_COLUMNS]).first()
     rows = []
     for c in TEXT_COLUMNS:
@@ -167,11 +167,11 @@ def _amount_frame(df: DataFrame, state: dict) -> DataFrame:
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise Amount, log amount and amount z-score by training mean and population sd."""
-    train = training_rows(spark, data_dir)
+    train = training_rows(spark, data_dir, ["Amount"])
     state = fe.fit_amount_scale(train)
     cols = ["Amount", "log_amount", "amount_zscore"]
     params = fe.fit_standard(_amount_frame(train, state), cols)
-    return _amount_frame(history(spark, data_dir), state).select(
+    return _amount_frame(history(spark, data_dir, columns=["Amount"]), state).select(
         "txn_id", *[fe.scale_expr(c, *params[c]).alias(f"{c}_scaled") for c in cols])
 
 
@@ -187,8 +187,8 @@ SELECT txn_id, (Amount - ma) / sa AS Amount_scaled, (log_amount - ml) / sl AS lo
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    params = fe.fit_minmax(training_rows(spark, data_dir), MEASURE_INPUTS)
-    return history(spark, data_dir).select("txn_id", *[fe.minmax_expr(c, *params[c]).alias(c) for c in MEASURE_INPUTS])
+    params = fe.fit_minmax(training_rows(spark, data_dir, MEASURE_INPUTS), MEASURE_INPUTS)
+    return history(spark, data_dir, columns=MEASURE_INPUTS).select("txn_id", *[fe.minmax_expr(c, *params[c]).alias(c) for c in MEASURE_INPUTS])
 
 
 SCALE_MINMAX_SQL = WITH_HISTORY + f"""
@@ -199,8 +199,8 @@ FROM L, p
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
-    params = fe.fit_robust(training_rows(spark, data_dir), MEASURE_INPUTS)
-    return history(spark, data_dir).select("txn_id", *[fe.scale_expr(c, *params[c]).alias(c) for c in MEASURE_INPUTS])
+    params = fe.fit_robust(training_rows(spark, data_dir, MEASURE_INPUTS), MEASURE_INPUTS)
+    return history(spark, data_dir, columns=MEASURE_INPUTS).select("txn_id", *[fe.scale_expr(c, *params[c]).alias(c) for c in MEASURE_INPUTS])
 
 
 SCALE_ROBUST_SQL = WITH_HISTORY + f"""

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import CONTENT_COLUMNS, NUMERIC_INPUTS, TXN_COLUMNS
+from cardrisk.functions.columns import NUMERIC_INPUTS
 from cardrisk.functions.exprs import nan_to_null
 from cardrisk.operators import monitoring as mon
 from cardrisk.session import fresh_dir
+from cardrisk.sources.history import digested, is_ambiguous, latest_delivery
 from cardrisk.sources.tables import read_stream, read_table
 from cardrisk.streaming.sinks import latest_by_key, run_to_end
 
@@ -188,23 +189,19 @@ FROM f GROUP BY 1
 
 
 def corrections_state(feed: DataFrame) -> DataFrame:
-    """Per txn_id: latest delivery, its disagreeing twin (if any) and the distinct delivery times seen.
+    """Per txn_id: latest delivery, the digest of its disagreeing twin (if any) and the distinct delivery times seen.
 
-    Max / min of (ingest_ts, content) structs and a set of ingest times are
-    order-independent, so the state is the same however the feed is cut into
-    micro-batches, and replaying a batch cannot count a version twice.
+    Maxima, minima and a set of ingest times are order-independent, so the state
+    is the same however the feed is cut into micro-batches, and replaying a batch
+    cannot count a version twice.
     """
-    cols = [nan_to_null(c).alias(c) if c in NUMERIC_INPUTS else F.col(c) for c in TXN_COLUMNS]
-    content = F.struct(*CONTENT_COLUMNS)
-    return feed.select(*cols).groupBy("txn_id").agg(
-        F.max(F.struct(F.col("ingest_ts").alias("k"), content.alias("c"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("ingest_ts")).alias("k"), content.alias("c"))).alias("lo"),
-        F.collect_set("ingest_ts").alias("seen"))
+    columns = ["Amount", "Class"]
+    return digested(feed, columns).groupBy("txn_id").agg(*latest_delivery(columns), F.collect_set("ingest_ts").alias("seen"))
 
 
 def corrections_table(state: DataFrame) -> DataFrame:
     """The keyed table; a conflicting latest delivery leaves Amount and Class unknown (NULL)."""
-    conflict = ~F.col("hi.c").eqNullSafe(F.col("lo.c"))
+    conflict = is_ambiguous()
     return state.select(
         "txn_id", F.col("hi.k").alias("ingest_ts"), F.when(~conflict, F.col("hi.c.Amount")).alias("Amount"),
         F.when(~conflict, F.col("hi.c.Class")).alias("Class"), F.size("seen").cast("int").alias("versions"),

@@ -38,7 +38,7 @@ def _q(c: str) -> str:
 
 def hourly_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which hours of the day is fraud most frequent?"""
-    return prof.hourly_fraud_rate(history(spark, data_dir))
+    return prof.hourly_fraud_rate(history(spark, data_dir, columns=["Time", "Class"]))
 
 
 HOURLY_FRAUD_RATE_SQL = WITH_HISTORY + """
@@ -137,7 +137,7 @@ FROM m
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.class_distribution(history(spark, data_dir))
+    return prof.class_distribution(history(spark, data_dir, columns=["Class"]))
 
 
 CLASS_DISTRIBUTION_SQL = WITH_HISTORY + """
@@ -241,7 +241,7 @@ FROM lv JOIN f USING (feature) GROUP BY feature, mean, sd, q1, q3
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.amount_distribution(history(spark, data_dir))
+    return prof.amount_distribution(history(spark, data_dir, columns=["Amount", "Class"]))
 
 
 AMOUNT_DISTRIBUTION_SQL = WITH_HISTORY + _hist_sql(
@@ -316,7 +316,7 @@ SELECT feature, corr, rank FROM (
 
 
 def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.merchant_risk_profile(history(spark, data_dir))
+    return prof.merchant_risk_profile(history(spark, data_dir, columns=["merchant_id", "Amount", "Class"]))
 
 
 MERCHANT_RISK_PROFILE_SQL = WITH_HISTORY + """
@@ -329,14 +329,14 @@ FROM L GROUP BY merchant_id
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles with rank error bounded by n / 10000."""
-    return prof.approx_quantiles(history(spark, data_dir))
+    return prof.approx_quantiles(history(spark, data_dir, columns=NUMERIC_INPUTS))
 
 
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed ranges of the engineered time and amount columns, to check against their definitions."""
     from cardrisk.operators.features import amount_transforms, time_features
 
-    df = amount_transforms(time_features(history(spark, data_dir)))
+    df = amount_transforms(time_features(history(spark, data_dir, columns=["Time", "Amount"])))
     return prof.value_checks(
         df, ["hour_of_day", "day_of_week", "is_night", "is_weekend", "is_business_hr"],
         ["hour_sin", "hour_cos", "log_amount", "amount_sqrt"],

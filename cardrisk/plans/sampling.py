@@ -18,7 +18,7 @@ SEED = 42
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Exact stratified train / val / test split, written as one table partitioned by split."""
-    out = sm.stratified_split(history(spark, data_dir), seed=seed).select("txn_id", "Class", "split")
+    out = sm.stratified_split(history(spark, data_dir, columns=["Class"]), seed=seed).select("txn_id", "Class", "split")
     target = out_dir or fresh_dir(spark, "splits")
     out.write.mode("overwrite").partitionBy("split").parquet(target)
     return spark.read.parquet(target).select("txn_id", "Class", "split")
@@ -26,7 +26,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED, out_d
 
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
     """Five stratified folds over training rows."""
-    return sm.stratified_folds(training_rows(spark, data_dir), k=k, seed=seed).select("txn_id", "Class", "fold")
+    return sm.stratified_folds(training_rows(spark, data_dir, ["Class"]), k=k, seed=seed).select("txn_id", "Class", "fold")
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = SEED) -> DataFrame:
@@ -41,7 +41,7 @@ SELECT * FROM L ORDER BY ('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)),
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, share, positives and positive rate per split."""
-    h = with_split(history(spark, data_dir), read_table(spark, data_dir, "model_scores")).filter(F.col("Class").isNotNull())
+    h = with_split(history(spark, data_dir, columns=["Class"]), read_table(spark, data_dir, "model_scores")).filter(F.col("Class").isNotNull())
     total = h.count()
     g = h.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Class") == 1).alias("positives"))
     return g.select("split", F.col("rows").cast("long"), (F.col("rows") / F.lit(float(total))).alias("share"),

@@ -6,15 +6,19 @@ that reuse a ``txn_id`` with a later ``ingest_ts``. The history keeps, per
 ``ingest_ts`` but disagree on content the transaction is ambiguous and is held
 back (see :func:`ambiguous_ids`).
 
-Both are computed by one hash aggregate on ``txn_id`` with map-side partial
-aggregation: the latest row is the maximum of ``struct(ingest_ts, content)``
-and the ambiguity test compares it with the minimum content among the latest
-rows. No window, no self-join, and a hot ``txn_id`` is pre-reduced per task.
+Both are computed by one aggregate on ``txn_id`` with map-side partial
+aggregation: the latest row is the maximum of ``struct(ingest_ts, digest, columns)``
+and the ambiguity test compares the highest with the lowest digest among the latest
+rows. The digest covers the whole content, so only the columns that a job asks for are
+shuffled. No window, no self-join, and a hot ``txn_id`` is pre-reduced per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import CONTENT_COLUMNS, NUMERIC_INPUTS, TXN_COLUMNS
@@ -28,32 +32,49 @@ def normalise(txns: DataFrame) -> DataFrame:
     return txns.select(*[nan_to_null(c).alias(c) if c in NUMERIC_INPUTS else F.col(c) for c in TXN_COLUMNS])
 
 
-def latest_per_id(txns: DataFrame) -> DataFrame:
-    """Per txn_id: row count, the latest delivery (max of (ingest_ts, content)) and its lowest twin."""
-    content = F.struct(*CONTENT_COLUMNS)
-    return normalise(txns).groupBy("txn_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_rows"),
-        F.max(F.struct(F.col("ingest_ts").alias("k"), content.alias("c"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("ingest_ts")).alias("k"), content.alias("c"))).alias("lo"),
-    )
+def digested(txns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``txn_id, ingest_ts, columns`` of :func:`normalise` rows and ``digest``, 128 bits that stand for the whole content."""
+    # The hash passes over NULLs: missing numbers enter as NaN, other gaps by their place.
+    numbers = [F.coalesce(F.col(c), F.lit(math.nan)) for c in NUMERIC_INPUTS]
+    others = [F.col(c) for c in CONTENT_COLUMNS if c not in NUMERIC_INPUTS]
+    parts = [*numbers, *others, *[c.isNull() for c in others]]
+    digest = F.struct(F.xxhash64(F.lit(0), *parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    return normalise(txns).select("txn_id", "ingest_ts", *columns, digest.alias("digest"))
+
+
+def latest_delivery(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over :func:`digested` rows: ``hi``, the latest delivery with ``columns``, and ``lo``, its lowest twin's digest."""
+    return [
+        F.max(F.struct(F.col("ingest_ts").alias("k"), F.col("digest").alias("d"), F.struct(*columns).alias("c"))).alias("hi"),
+        F.min(F.struct((-F.unix_micros("ingest_ts")).alias("k"), F.col("digest").alias("d"))).alias("lo"),
+    ]
+
+
+def is_ambiguous() -> Column:
+    """Whether the latest deliveries behind ``hi`` and ``lo`` disagree on any content."""
+    return F.col("hi.d") != F.col("lo.d")
+
+
+def latest_per_id(txns: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """Per txn_id: row count and the two aggregates of :func:`latest_delivery`."""
+    return digested(txns, columns).groupBy("txn_id").agg(F.count(F.lit(1)).cast("int").alias("n_rows"), *latest_delivery(columns))
 
 
-def latest_history(txns: DataFrame, with_counts: bool = False) -> DataFrame:
-    """One row per unambiguous ``txn_id``: its latest delivery, NaN read as NULL.
+def latest_history(txns: DataFrame, with_counts: bool = False, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """One row per unambiguous ``txn_id``: ``columns`` of its latest delivery, NaN read as NULL.
 
     With ``with_counts`` an ``n_rows`` column gives the number of raw rows that
     carried the id, exact copies included.
     """
-    return kept_latest(latest_per_id(txns), with_counts)
+    return kept_latest(latest_per_id(txns, columns), with_counts, columns)
 
 
-def kept_latest(agg: DataFrame, with_counts: bool = False) -> DataFrame:
-    """The history rows from a :func:`latest_per_id` aggregate."""
-    kept = agg.filter(F.col("hi.c").eqNullSafe(F.col("lo.c")))
-    cols = [F.col("txn_id"), F.col("hi.k").alias("ingest_ts")] + [F.col(f"hi.c.{c}").alias(c) for c in CONTENT_COLUMNS]
+def kept_latest(agg: DataFrame, with_counts: bool = False, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """The history rows from a :func:`latest_per_id` aggregate over the same ``columns``."""
+    cols = [F.col("txn_id"), F.col("hi.k").alias("ingest_ts")] + [F.col(f"hi.c.{c}").alias(c) for c in columns]
     if with_counts:
         cols.append(F.col("n_rows"))
-    return kept.select(*cols)
+    return agg.filter(~is_ambiguous()).select(*cols)
 
 
 def ambiguous_ids(txns: DataFrame) -> DataFrame:
@@ -63,7 +84,7 @@ def ambiguous_ids(txns: DataFrame) -> DataFrame:
 
 def conflicting(agg: DataFrame) -> DataFrame:
     """The ambiguous ids from a :func:`latest_per_id` aggregate."""
-    return agg.filter(~F.col("hi.c").eqNullSafe(F.col("lo.c"))).select(
+    return agg.filter(is_ambiguous()).select(
         "txn_id", F.col("hi.k").alias("ingest_ts"), "n_rows", F.lit("conflicting_latest_rows").alias("reason")
     )
 
