@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.exprs import TWO_PI, elapsed_day_of_week, hour_of_day
+from cardrisk.functions.exprs import SECONDS_PER_DAY, SECONDS_PER_HOUR, TWO_PI, elapsed_day_of_week, hour_of_day
 from cardrisk.functions.quantiles import quantiles_wide, unpivot
 
 TIME_FEATURES = ["hour_of_day", "day_of_week", "is_night", "is_weekend", "is_business_hr", "hour_sin", "hour_cos"]
@@ -272,3 +272,28 @@ def fit_yeo_johnson(train: DataFrame, cols, lo: float = -5.0, hi: float = 5.0, g
     finally:
         base.unpersist()
 
+
+def merchant_velocity(df: DataFrame) -> DataFrame:
+    """Per txn_id: transactions at the same merchant in the hour and the 24 hours before, and their mean amount.
+
+    Rows at the same ``Time`` do not count for each other. Transactions are added up per merchant and instant
+    first, so a busy merchant is as long as its instants, not its rows. A span is the difference of two running totals,
+    read where it starts and ends; amounts are added as decimals, which keeps the difference exact.
+    """
+    seen = df.filter(F.col("merchant_id").isNotNull() & F.col("Time").isNotNull())
+    instants = seen.groupBy("merchant_id", "Time").agg(
+        F.count(F.lit(1)).alias("n"), F.count("Amount").alias("amounts"), F.sum(F.col("Amount").cast("decimal(28,8)")).alias("total"))
+    # At equal times the starts of spans come first: what happens there lies inside the span.
+    marks = F.array(*[F.struct(F.lit(i).alias("mark"), (F.col("Time") - back).alias("at")) for i, back in
+                      enumerate((SECONDS_PER_DAY, SECONDS_PER_HOUR, 0))])
+    sums = ["n", "amounts", "total"]
+    line = instants.select("merchant_id", "Time", *sums, F.inline(marks))
+    before = Window.partitionBy("merchant_id").orderBy("at", "mark").rowsBetween(Window.unboundedPreceding, -1)
+    line = line.select("merchant_id", "Time", "mark", *[
+        F.coalesce(F.sum(F.when(F.col("mark") == 2, F.col(c))).over(before), F.lit(0)).alias(c) for c in sums])
+    at = lambda mark, c: F.max(F.when(F.col("mark") == mark, F.col(c)))
+    spans = line.groupBy("merchant_id", "Time").agg(
+        (at(2, "n") - at(1, "n")).alias("txns_1h"), (at(2, "n") - at(0, "n")).alias("txns_24h"),
+        F.try_divide((at(2, "total") - at(0, "total")).cast("double"), (at(2, "amounts") - at(0, "amounts")).cast("double")).alias("avg_amount_24h"))
+    return df.select("txn_id", "merchant_id", "Time").join(spans, ["merchant_id", "Time"], "left").select(
+        "txn_id", "txns_1h", "txns_24h", "avg_amount_24h")

@@ -342,3 +342,33 @@ SELECT coalesce((SELECT n FROM a), 0) AS n, coalesce((SELECT P FROM a), 0) AS po
   (SELECT ap FROM b) AS ap_challenger, (SELECT auc FROM b) - (SELECT auc FROM a) AS auc_delta,
   (SELECT ap FROM b) - (SELECT ap FROM a) AS ap_delta
 """
+
+
+def score_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PSI of each production model's live scores against its own validation scores."""
+    live = read_table(spark, data_dir, "live_scores").dropDuplicates(["score_id"]).filter("probability BETWEEN 0 AND 1")
+    serving = read_table(spark, data_dir, "model_versions").filter("stage = 'production'").select("model_version")
+    live = live.join(F.broadcast(serving), "model_version")
+    served = live.filter("split IS NULL").select("model_version", utc_date("scored_at").alias("day"),
+                                                 F.lit("comparison").alias("side"), F.col("probability").alias("value"))
+    # Every day is compared with the same validation scores: one row per model and day, joined in place.
+    days = served.select("model_version", "day").distinct()
+    validated = live.filter("split = 'val'").join(F.broadcast(days), "model_version").select(
+        "model_version", "day", F.lit("reference").alias("side"), F.col("probability").alias("value"))
+    out = drift.psi_long(served.unionByName(validated), ["model_version", "day"]).filter("n_reference > 0")
+    p = F.round("psi", 6)
+    return out.select("model_version", "day", "n_reference", "n_comparison", p.alias("psi"), drift.level(p).alias("level"))
+
+
+SCORE_DRIFT_DAILY_SQL = """
+WITH s AS (SELECT DISTINCT l.* FROM live_scores l JOIN model_versions v USING (model_version)
+           WHERE v.stage = 'production' AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)),
+c AS (SELECT model_version, CAST(timezone('UTC', scored_at) AS DATE) AS day, probability AS p FROM s WHERE split IS NULL),
+b AS (SELECT model_version, day, 'comparison' AS side, p AS value FROM c UNION ALL
+      SELECT model_version, day, 'reference', s.probability FROM s JOIN (SELECT DISTINCT model_version, day FROM c) USING (model_version)
+      WHERE split = 'val')
+""" + _psi_sql("b", "model_version, day") + """
+SELECT model_version, day, n_reference, n_comparison, round(psi, 6) AS psi,
+  CASE WHEN round(psi, 6) >= 0.2 THEN 'high' WHEN round(psi, 6) >= 0.1 THEN 'mild' ELSE 'stable' END AS level
+FROM ps WHERE n_reference > 0
+"""

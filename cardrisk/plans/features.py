@@ -255,3 +255,19 @@ SELECT L.txn_id, CAST(f.position AS INTEGER) AS position, f.feature,
     WHEN 'entry_mode' THEN TRY_CAST(L.entry_mode AS DOUBLE) WHEN 'card_present' THEN TRY_CAST(L.card_present AS DOUBLE) ELSE 0.0 END AS value
 FROM L, f
 """
+
+
+def merchant_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity at the merchant before each transaction: counts over 1 and 24 hours, mean amount over 24."""
+    return fe.merchant_velocity(history(spark, data_dir, columns=["merchant_id", "Time", "Amount"]))
+
+
+MERCHANT_VELOCITY_FEATURES_SQL = WITH_HISTORY + """
+, v AS (SELECT txn_id, merchant_id IS NOT NULL AND Time IS NOT NULL AS known,
+    count(*) OVER (w RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS txns_1h,
+    count(*) OVER (w RANGE BETWEEN 86400 PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS txns_24h,
+    avg(Amount) OVER (w RANGE BETWEEN 86400 PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS avg_amount_24h
+  FROM L WINDOW w AS (PARTITION BY merchant_id ORDER BY Time))
+SELECT txn_id, CASE WHEN known THEN txns_1h END AS txns_1h, CASE WHEN known THEN txns_24h END AS txns_24h,
+  CASE WHEN known THEN avg_amount_24h END AS avg_amount_24h FROM v
+"""

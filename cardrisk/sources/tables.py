@@ -49,6 +49,14 @@ MODEL_SCORES_SCHEMA = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+LIVE_SCORES_SCHEMA = T.StructType([
+    T.StructField("score_id", T.LongType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("split", T.StringType()),
+    T.StructField("probability", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 MODEL_VERSIONS_SCHEMA = T.StructType([
     T.StructField("model_version", T.StringType()),
     T.StructField("stage", T.StringType()),
@@ -68,6 +76,7 @@ SCHEMAS = {
     "score_requests": SCORE_REQUESTS_SCHEMA,
     "scoring_log": SCORING_LOG_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
+    "live_scores": LIVE_SCORES_SCHEMA,
     "model_versions": MODEL_VERSIONS_SCHEMA,
 }
 

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["card_txns", "score_requests", "scoring_log", "model_scores", "model_versions"]
+TABLES = ["card_txns", "score_requests", "scoring_log", "model_scores", "live_scores", "model_versions"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

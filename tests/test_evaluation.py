@@ -16,6 +16,7 @@ CASES = [
     ("production_precision_daily", e.production_precision_daily, e.PRODUCTION_PRECISION_DAILY_SQL, ["model_version", "day"]),
     ("psi", e.psi, e.PSI_SQL, ["n_reference"]),
     ("split_drift_flags", e.split_drift_flags, e.SPLIT_DRIFT_FLAGS_SQL, ["comparison", "feature"]),
+    ("score_drift_daily", e.score_drift_daily, e.SCORE_DRIFT_DAILY_SQL, ["model_version", "day"]),
     ("champion_challenger_compare", e.champion_challenger_compare, e.CHAMPION_CHALLENGER_COMPARE_SQL, ["n"]),
 ]
 

@@ -17,6 +17,7 @@ CASES = [
     ("scale_standard", f.scale_standard, f.SCALE_STANDARD_SQL, ["txn_id"]),
     ("scale_minmax", f.scale_minmax, f.SCALE_MINMAX_SQL, ["txn_id"]),
     ("scale_robust", f.scale_robust, f.SCALE_ROBUST_SQL, ["txn_id"]),
+    ("merchant_velocity_features", f.merchant_velocity_features, f.MERCHANT_VELOCITY_FEATURES_SQL, ["txn_id"]),
     ("align_features", f.align_features, f.ALIGN_FEATURES_SQL, ["txn_id", "position"]),
 ]
 
