@@ -14,9 +14,9 @@ from cardrisk.functions.columns import CONTENT_COLUMNS, MEASURE_INPUTS, NUMERIC_
 from cardrisk.operators import clean, validate
 from cardrisk.plans.common import history, training_rows
 from cardrisk.session import fresh_dir
-from cardrisk.sources.history import conflicting, kept_latest, latest_per_id
+from cardrisk.sources.history import conflicting, kept_latest, latest_per_id, normalise
 from cardrisk.sources.check_sql import WITH_HISTORY
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import read_csv, read_table
 
 
 def _q(c):
@@ -34,13 +34,13 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     # One aggregate per txn_id serves both the snapshot and the conflicting ids.
     per_id = latest_per_id(raw).persist()
     snap = kept_latest(per_id, with_counts=True).withColumn("valid", validate.is_valid())
-    snap.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
+    snap.write.parquet(f"{out_dir}/snapshot")
     snapshot = spark.read.parquet(f"{out_dir}/snapshot")
     conflicts = conflicting(per_id).select("txn_id", "ingest_ts", "reason")
     invalid = validate.validate_rows(snapshot).filter(~F.col("valid")).select(
         "txn_id", "ingest_ts", F.concat_ws(",", "errors").alias("reason"))
-    conflicts.unionByName(invalid).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    validate.validation_report(raw).write.mode("overwrite").parquet(f"{out_dir}/rule_counts")
+    conflicts.unionByName(invalid).write.parquet(f"{out_dir}/quarantine")
+    validate.validation_report(raw).write.parquet(f"{out_dir}/rule_counts")
     per_id.unpersist()
     return snapshot
 
@@ -57,11 +57,18 @@ SELECT L_counted.*, CAST(n_rows AS INTEGER) AS n_rows_i, ({_VALID_SQL}) AS valid
             "SELECT * EXCLUDE (n_rows), CAST(n_rows AS INTEGER) AS n_rows,")
 
 
+def ingest_csv(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The transaction feed from a CSV export with a header; damaged lines go to quarantine with their text."""
+    rows, damaged = read_csv(spark, path, "card_txns", required=NUMERIC_INPUTS)
+    damaged.write.parquet(quarantine_dir or fresh_dir(spark, "damaged-lines"))
+    return normalise(rows)
+
+
 def validate_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Check every delivered row against the input rules; rejected rows go to quarantine."""
     out = validate.validate_rows(read_table(spark, data_dir, "card_txns"))
     target = quarantine_dir or fresh_dir(spark, "rejected")
-    out.filter(~F.col("valid")).write.mode("overwrite").parquet(target)
+    out.filter(~F.col("valid")).write.parquet(target)
     return out
 
 

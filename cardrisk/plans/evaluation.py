@@ -155,8 +155,8 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         sweep, metrics = evaluate(scored)
         out = fresh_dir(spark, "evaluation")
-        sweep.write.mode("overwrite").parquet(f"{out}/threshold_sweep")
-        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+        sweep.write.parquet(f"{out}/threshold_sweep")
+        metrics.write.parquet(f"{out}/metrics")
     finally:
         scored.unpersist()
     return spark.read.parquet(f"{out}/metrics")

@@ -228,7 +228,7 @@ def score_history_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = read_table(spark, data_dir, "card_txns").withColumn("__row", F.monotonically_increasing_id())
     out = score_rows(raw, meta, model).drop("__row")
     target = out_dir or fresh_dir(spark, "predictions")
-    out.write.mode("overwrite").option("header", True).csv(target)
+    out.write.option("header", True).csv(target)
     return out
 
 
@@ -244,8 +244,9 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = md.score(loaded_model, pl.apply_chain(h2, meta["state"]), meta["state"]["features"]).withColumnRenamed(
         "probability", "probability_loaded")
     # Scores from the other session come back through storage, as another job would read them.
-    loaded.write.mode("overwrite").parquet(f"{path}/scored")
-    out = saved.join(spark.read.parquet(f"{path}/scored"), "txn_id")
+    scored = fresh_dir(spark, "bundle-scores")
+    loaded.write.parquet(scored)
+    out = saved.join(spark.read.parquet(scored), "txn_id")
     return out.select("txn_id", "probability_saved", "probability_loaded", F.lit(float(meta["threshold"])).alias("threshold"),
                       F.lit(meta["version"]).alias("model_version"))
 
@@ -256,7 +257,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 3, k:
     from cardrisk.plans.evaluation import split_drift_flags
 
     target = out_dir or fresh_dir(spark, "fraud-model")
-    split_drift_flags(spark, data_dir).write.mode("overwrite").parquet(f"{target}/drift")
+    split_drift_flags(spark, data_dir).write.parquet(f"{target}/drift")
     rows = labelled_splits(spark, data_dir).checkpoint()
     train = rows.filter(F.col("split") == "train")
     state = pl.fit_chain(train)
@@ -296,10 +297,10 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = labelled_splits(spark, data_dir).checkpoint()
     deduped = deduplicate_content(rows.filter(F.col("split") == "train")).drop("copies").withColumn("split", F.lit("train"))
     train = drop_missing(deduped, NUMERIC_INPUTS + ["Class"])
-    prof.class_distribution(train).write.mode("overwrite").parquet(f"{target}/profile/class_distribution")
-    prof.describe_columns(train).write.mode("overwrite").parquet(f"{target}/profile/describe_columns")
+    prof.class_distribution(train).write.parquet(f"{target}/profile/class_distribution")
+    prof.describe_columns(train).write.parquet(f"{target}/profile/describe_columns")
     state = pl.fit_chain(train)
-    spark.createDataFrame([(json.dumps(state),)], "json string").coalesce(1).write.mode("overwrite").text(f"{target}/feature_state")
+    spark.createDataFrame([(json.dumps(state),)], "json string").coalesce(1).write.text(f"{target}/feature_state")
     held = rows.filter(F.col("split") != "train")
     feats = pl.apply_chain(train.unionByName(held), state, keep=("txn_id", "split", "Class"))
     ftrain = feats.filter(F.col("split") == "train").drop("split")
@@ -307,5 +308,5 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | Non
     balanced = ov.smote(ftrain, state["features"], first_id=free).withColumn("split", F.lit("train"))
     others = feats.filter(F.col("split") != "train").withColumn("synthetic", F.lit(False))
     out = balanced.unionByName(others.select(*balanced.columns))
-    out.write.mode("overwrite").partitionBy("split").parquet(f"{target}/features")
+    out.write.partitionBy("split").parquet(f"{target}/features")
     return spark.read.parquet(f"{target}/features")

@@ -34,8 +34,8 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for name, job in reports.items():
         df = job(spark, data_dir).coalesce(1).persist()
         n = df.count()
-        df.write.mode("overwrite").json(f"{target}/{name}/json")
-        df.write.mode("overwrite").option("header", True).csv(f"{target}/{name}/csv")
+        df.write.json(f"{target}/{name}/json")
+        df.write.option("header", True).csv(f"{target}/{name}/csv")
         df.unpersist()
         manifest += [(name, "json", f"{target}/{name}/json", n), (name, "csv", f"{target}/{name}/csv", n)]
     return spark.createDataFrame(manifest, "report string, format string, path string, rows bigint")

@@ -20,7 +20,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED, out_d
     """Exact stratified train / val / test split, written as one table partitioned by split."""
     out = sm.stratified_split(history(spark, data_dir, columns=["Class"]), seed=seed).select("txn_id", "Class", "split")
     target = out_dir or fresh_dir(spark, "splits")
-    out.write.mode("overwrite").partitionBy("split").parquet(target)
+    out.write.partitionBy("split").parquet(target)
     return spark.read.parquet(target).select("txn_id", "Class", "split")
 
 

@@ -7,10 +7,14 @@ Parquet column pruning / filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.functions.columns import V_COLUMNS
+from cardrisk.session import stored
 
 CARD_TXNS_SCHEMA = T.StructType(
     [T.StructField("txn_id", T.LongType()), T.StructField("ingest_ts", T.TimestampType()),
@@ -90,12 +94,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV files with a header as the table ``name``, in its declared column order and types.
+CSV_FORMAT = {
+    "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+#: What the reader puts for a quoted empty field, to tell it from a missing one.
+QUOTED_EMPTY = "\ue000"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files with a header that :func:`read_csv` reads back unchanged: NULL is an empty field, empty text is quoted."""
+    df.write.options(**CSV_FORMAT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, name: str, required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows of CSV files as the table ``name``, and the lines that do not fit its types (``line``).
 
-    Empty fields are NULL, and so are values that do not fit their type. Tables with nested columns have no CSV form.
+    Columns are found by the header's names, whatever their order; a column that the files lack is NULL, unless it is
+    ``required``: then the files are refused. Quoted values may span lines. Tables with nested columns have no CSV form.
     """
-    return spark.read.schema(SCHEMAS[name]).option("header", True).option("enforceSchema", False).csv(path)
+    header = spark.read.options(**CSV_FORMAT).option("multiLine", True).csv(path).columns
+    absent = [c for c in required if c not in header]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    declared = {f.name: f for f in SCHEMAS[name]}
+    schema = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header] + [T.StructField("__line", T.StringType())])
+    lines = stored(spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).option("enforceSchema", False)
+                   .option("emptyValue", QUOTED_EMPTY).option("columnNameOfCorruptRecord", "__line").csv(path), "csv-lines")
+
+    def column(field: T.StructField) -> Column:
+        if field.name not in header:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        c = F.col(field.name)
+        return F.when(c == QUOTED_EMPTY, "").otherwise(c).alias(field.name) if field.dataType == T.StringType() else c
+
+    columns = [column(f) for f in declared.values()]
+    return lines.filter("__line IS NULL").select(*columns), lines.filter("__line IS NOT NULL").select(F.col("__line").alias("line"))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

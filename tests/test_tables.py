@@ -1,19 +1,29 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators.selection import reduced
-from cardrisk.sources.tables import read_csv, read_table
+from cardrisk.sources.tables import read_csv, read_table, write_csv
 
 
 def test_csv_gives_the_same_rows_as_parquet(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "card_txns")
-    # Spark's writer trims text by default, which would change the rows before they are read.
-    form = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**form).csv(f"{tmp_path}/txns")
-    back = read_csv(spark, f"{tmp_path}/txns", "card_txns")
-    assert back.dtypes == rows.dtypes
+    write_csv(rows.select(rows.columns[::-1]), f"{tmp_path}/txns")
+    back, damaged = read_csv(spark, f"{tmp_path}/txns", "card_txns")
+    assert back.dtypes == rows.dtypes and damaged.count() == 0
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
 
+def test_csv_keeps_text_exactly_and_sets_damaged_lines_aside(spark, tmp_path):
+    texts = [None, "", " a ", 'say "x", y', "back\\slash\\", "two\nlines\r\nhere", "caf\u00e9", "\\N", '"']
+    rows = spark.createDataFrame([(i, t, "1.5" if i else "n/a") for i, t in enumerate(texts + ["last"])], "txn_id long, merchant_id string, Amount string")
+    write_csv(rows, f"{tmp_path}/txns")
+    back, damaged = read_csv(spark, f"{tmp_path}/txns", "card_txns")
+    assert {r["txn_id"]: r["merchant_id"] for r in back.collect()} == dict(list(enumerate(texts + ["last"]))[1:])
+    assert [r["line"].strip() for r in damaged.collect()] == ["0,,n/a"]
+    with pytest.raises(ValueError, match="V1"):
+        read_csv(spark, f"{tmp_path}/txns", "card_txns", required=["Amount", "V1"])
+
+
 def test_reduced_table_holds_the_selected_features(spark):
     rows = spark.range(3).select(F.col("id").alias("txn_id"), F.lit(1).alias("Class"), F.lit(0.5).alias("V1"), F.lit(2.0).alias("V2"), F.lit(3.0).alias("Amount"))
     verdicts = spark.createDataFrame([("Amount", True), ("V1", True), ("V2", False)], "feature string, selected boolean")
