@@ -7,16 +7,19 @@ stronger rule is dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Phrases that always count, with their label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: label, keyword, and how the license is called in lower-case words with single spaces.
+#: label, keyword (with a space where a word must begin or end), and how the license is called in lower-case words with single spaces.
 NAMES = [
-    ("mit", "mit", "mit(?: license)?"),
-    ("mit-0", "mit", "mit no attribution"),
+    ("mit", " mit ", "mit(?: license)?"),
+    ("mit-0", " mit ", "mit no attribution"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2.0", "apache", "apache(?: license)?(?: version)? 2(?: 0)?"),
     ("gpl-2.0", "general public", "(?:gnu )?general public license(?: version)? 2(?: 0)?"),
@@ -34,10 +37,10 @@ NAMES = [
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
     ("0bsd", "bsd", "(?:zero clause bsd|0bsd)(?: license)?"),
-    ("isc", "isc", "isc(?: license)"),
+    ("isc", " isc ", "isc(?: license)"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version)? 2(?: 0)?"),
-    ("mpl-2.0", "mpl", "mpl ?v?2(?: 0)?"),
+    ("mpl-2.0", " mpl", "mpl ?v?2(?: 0)?"),
     ("epl-1.0", "eclipse", "eclipse public license(?: version)? 1(?: 0)?"),
     ("epl-2.0", "eclipse", "eclipse public license(?: version)? 2(?: 0)?"),
     ("cddl-1.0", "common development", "common development and distribution license(?: version)?(?: 1 0)?"),
@@ -77,8 +80,6 @@ FORMS = [
 ]
 #: A full name alone counts where it says that it is a license.
 BARE = 0.6
-#: Every declaration holds one of these; other documents skip all rules.
-ANCHORS = ("licen", "spdx", "subject to", "gpl", "under ", "cc by", "cc-by", "wtfpl", "cc0")
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -122,12 +123,11 @@ def scan(docs: DataFrame) -> DataFrame:
     table = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(c).alias("confidence")) for a, k, p, c in rules()])
     fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?<= ){phrase}(?= )").alias("pattern")) for phrase, label in PHRASES.items()])
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    small = F.lower(text)
-    hit = F.lit(False)
-    for anchor in ANCHORS:
-        hit = hit | F.contains(small, F.lit(anchor))
-    words = F.when(hit, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" ")))
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" "))
     rows = docs.select(F.col("doc_id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), words.alias("words"))
+    # A document without any keyword skips all rules.
+    hit = reduce(or_, [F.contains("words", F.lit(k)) for k in sorted({k for _, k, _ in NAMES})])
+    rows = rows.withColumn("words", F.when(hit, F.col("words")))
 
     def matches(r: Column, *more: tuple[str, Column]) -> Column:
         return F.transform(places(F.col("words"), r["pattern"]), lambda p: F.struct(r["label"].alias("label"), *[c.alias(n) for n, c in more], p["first"].alias("first"), p["last"].alias("last")))
