@@ -33,13 +33,21 @@ def words_of(text: str | None) -> np.ndarray:
     return word_hashes((text or "").encode("utf-8", "replace").lower().split())
 
 
+def item_shingles(words: np.ndarray) -> np.ndarray:
+    return windows(words, min(SHINGLE, len(words)))
+
+
 class Benchmark:
-    """The items of one pass, by their shingles and by the blocks of their fingerprints."""
+    """The items of one pass, by their shingles and by the blocks of their fingerprints.
+
+    Items go by their place in the pass, so several may have the same id; ``labels`` has the ids.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        words = {i: w for i, w in ((i, words_of(t)) for i, t in items) if len(w)}
+        self.labels = [label for label, _ in items]
+        words = {i: w for i, w in enumerate(words_of(t) for _, t in items) if len(w)}
         self.length = {i: len(w) for i, w in words.items()}
-        lists = {i: windows(w, min(SHINGLE, len(w))) for i, w in words.items()}
+        lists = {i: item_shingles(w) for i, w in words.items()}
         holders = Counter(int(s) for x in lists.values() for s in np.unique(x))
         self.most = float(np.log1p(len(lists)))
         self.weight = {s: float(np.log1p(len(lists) / n)) for s, n in holders.items()}
@@ -57,7 +65,7 @@ class Benchmark:
             self.by_length[n] = ids, np.array([self.fingerprint(lists[i]) for i in ids])
 
     def weigh(self, shingle: int) -> float:
-        """Shingles of few items weigh more; those of no item weigh most."""
+        """Shingles of few items weigh more; those of one item or none weigh most."""
         return self.weight.get(shingle, self.most)
 
     def fingerprint(self, shingles: np.ndarray) -> np.ndarray:
@@ -79,7 +87,7 @@ class Benchmark:
         return total(a & b) / total(a | b)
 
     def find(self, text: str | None) -> dict[int, tuple[float, int]]:
-        """The items that a text holds, each with its best similarity and the first word of that window."""
+        """The places of the items that a text holds, each with its best similarity and the first word of that window."""
         found: dict[int, tuple[float, int]] = {}
         words = words_of(text)
         for size in self.sizes:
@@ -100,13 +108,16 @@ class Benchmark:
 
 
 def passes(benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark in parts of about ITEMS_PER_PASS items; items without an id or words are left out."""
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    """The benchmark in parts of about ITEMS_PER_PASS items; items without an id or words are left out.
+
+    An id may stand for several texts; rows that repeat both are one item.
+    """
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     n = max(1, -(-items.count() // ITEMS_PER_PASS))
     for part in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == part).collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part).collect()
         if rows:
-            yield Benchmark([(r.item_id, r.text) for r in rows])
+            yield Benchmark(sorted((r.item_id, r.text) for r in rows))
 
 
 def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(items: Benchmark) -> Callable[[pa.RecordBatch], dict]:
         def work(batch: pa.RecordBatch) -> dict:
             found = [items.find(t) for t in batch.column("text").to_pylist()]
-            rows = [[{"item_id": i, "similarity": s, "first_word": w} for i, (s, w) in sorted(f.items())] for f in found]
+            rows = [[{"item_id": items.labels[i], "similarity": s, "first_word": w} for i, (s, w) in sorted(f.items())] for f in found]
             return {"doc_id": batch.column("doc_id"), "found": rows}
 
         return work
