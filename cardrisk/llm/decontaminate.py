@@ -41,16 +41,17 @@ class Benchmark:
     """The items of one pass, by their shingles and by the blocks of their fingerprints.
 
     Items go by their place in the pass, so several may have the same id; ``labels`` has the ids.
+    ``total`` counts the items with words of the whole benchmark, ``holders`` those that hold a
+    shingle, for every shingle of more than one: an item weighs the same in whatever pass it is.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], total: int, holders: dict[int, int]):
         self.labels = [label for label, _ in items]
         words = {i: w for i, w in enumerate(words_of(t) for _, t in items) if len(w)}
         self.length = {i: len(w) for i, w in words.items()}
         lists = {i: item_shingles(w) for i, w in words.items()}
-        holders = Counter(int(s) for x in lists.values() for s in np.unique(x))
-        self.most = float(np.log1p(len(lists)))
-        self.weight = {s: float(np.log1p(len(lists) / n)) for s, n in holders.items()}
+        self.most = float(np.log1p(total))
+        self.weight = {s: float(np.log1p(total / n)) for s, n in holders.items()}
         self.counts = {i: Counter(x.tolist()) for i, x in lists.items()}
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, x in lists.items():
@@ -113,11 +114,22 @@ def passes(benchmark: DataFrame) -> Iterator[Benchmark]:
     An id may stand for several texts; rows that repeat both are one item.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    n = max(1, -(-items.count() // ITEMS_PER_PASS))
+
+    def work(batch: pa.RecordBatch) -> dict:
+        words = [words_of(t) for t in batch.column("text").to_pylist()]
+        return {"shingles": [np.unique(item_shingles(w)).view(np.int64) if len(w) else None for w in words]}
+
+    sets = map_slices(items, "shingles array<long>", work).where("shingles is not null")
+    total = sets.count()
+    if not total:
+        return
+    shared = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    holders = dict(zip(shared["shingle"].to_numpy().view(np.uint64).tolist(), shared["n"].to_pylist()))
+    n = -(-total // ITEMS_PER_PASS)
     for part in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part).collect()
         if rows:
-            yield Benchmark(sorted((r.item_id, r.text) for r in rows))
+            yield Benchmark(sorted((r.item_id, r.text) for r in rows), total, holders)
 
 
 def matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
