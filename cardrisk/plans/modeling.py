@@ -99,13 +99,18 @@ def _fold_ap(train: DataFrame, folds: DataFrame, fold: int, features, params: di
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
     """Stratified k-fold average precision; SMOTE only ever sees the fitting part of a fold."""
     train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull()).select("txn_id", *NUMERIC_INPUTS, "Class").checkpoint()
+    return fold_summary(train, NUMERIC_INPUTS, params or {}, k)
+
+
+def fold_summary(train: DataFrame, features, params: dict, k: int) -> DataFrame:
+    """Mean, deviation and range of the average precision over stratified folds, with oversampled fitting parts."""
     folds = stratified_folds(train, k=k).select("txn_id", "fold").checkpoint()
     with ThreadPoolExecutor(max_workers=k) as pool:
-        aps = list(pool.map(lambda f: _fold_ap(train, folds, f, NUMERIC_INPUTS, params or {}, True, 1.0), range(k)))
+        aps = list(pool.map(lambda f: _fold_ap(train, folds, f, features, params, True, 1.0), range(k)))
     vals = [a for a in aps if a is not None]
     mean = sum(vals) / len(vals) if vals else None
     std = math.sqrt(sum((a - mean) ** 2 for a in vals) / len(vals)) if vals else None
-    return spark.createDataFrame([(mean, std, min(vals) if vals else None, max(vals) if vals else None)],
+    return train.sparkSession.createDataFrame([(mean, std, min(vals) if vals else None, max(vals) if vals else None)],
                                  "cv_auprc_mean double, cv_auprc_std double, cv_auprc_min double, cv_auprc_max double")
 
 
@@ -122,11 +127,6 @@ def sample_params(rng: random.Random) -> dict:
     }
 
 
-def short_params(rng: random.Random) -> dict:
-    """One draw from a space of short, shallow models, for a training run that searches on the way."""
-    return {"trees": rng.randrange(30, 81, 10), "depth": rng.randint(3, 5), "rate": math.exp(rng.uniform(math.log(0.05), math.log(0.3)))}
-
-
 def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50, k: int = 5, seed: int = 42,
            draw: Callable[[random.Random], dict] = sample_params, prune_after: int = 5, prune_fold: int = 2) -> list[dict]:
     """Random search with median pruning over stratified folds, without oversampling.
@@ -251,9 +251,9 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(meta["version"]).alias("model_version"))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 3, k: int = 3,
+def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5,
                       out_dir: str | None = None) -> DataFrame:
-    """Drift check, search, fit, threshold on validation, test metrics, release gate, and save unless blocked."""
+    """Drift check, search, cross-validation, fit, threshold on validation, test metrics, release gate, and save unless blocked."""
     from cardrisk.plans.evaluation import split_drift_flags
 
     target = out_dir or fresh_dir(spark, "fraud-model")
@@ -265,9 +265,11 @@ def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 3, k:
     feats = pl.apply_chain(rows.withColumn("Time_raw", F.col("Time")), state, keep=("txn_id", "split", "Class", "Time_raw"))
     feats = feats.withColumnRenamed("Time_raw", "Time").checkpoint()
     ftrain = feats.filter(F.col("split") == "train")
-    trials = search(spark, ftrain.select("txn_id", *features, "Class"), features, n_trials=n_trials, k=k, draw=short_params)
+    inputs = ftrain.select("txn_id", *features, "Class")
+    trials = search(spark, inputs, features, n_trials=n_trials, k=k)
     best = next((x for x in trials if x["best"]), None)
     params = best["params"] if best else BUNDLE_PARAMS
+    fold_summary(inputs, features, params, k).write.parquet(f"{target}/cross_validation")
     model = md.fit_gbt(ftrain, features, params=params)
     scored = md.score(model, feats, features, keep=("txn_id", "split", "Class")).withColumn("label", F.col("Class")).withColumn("g", F.lit(1))
     best_t = m.best_threshold(scored.filter(F.col("split") == "val"), ["g"])

@@ -34,3 +34,23 @@ def test_classifier_scores_do_not_depend_on_partitioning_and_follow_the_data(spa
         scores.append({r.txn_id: r.probability for r in md.score(model, rows, ["V10", "V14", "Amount"]).collect()})
     assert scores[0] == scores[1]
     assert scores[0] != scores[2]
+
+
+def test_training_runs_the_whole_search_and_validates_its_choice(spark, sf001, tmp_path, monkeypatch):
+    asked, folds = [], []
+    chosen = {"trees": 3, "depth": 2}
+
+    def search(spark, train, features, n_trials, k, draw=mo.sample_params):
+        asked.append((n_trials, k, draw))
+        return [{"trial": 0, "params": chosen, "mean_ap": 0.5, "pruned": False, "best": True}]
+
+    def fold_ap(train, _, fold, features, params, oversample, weight):
+        folds.append((fold, params, oversample))
+        return 0.5
+
+    monkeypatch.setattr(mo, "search", search)
+    monkeypatch.setattr(mo, "_fold_ap", fold_ap)
+    assert mo.train_fraud_model(spark, sf001, out_dir=str(tmp_path)).count() == 1
+    assert asked == [(50, 5, mo.sample_params)]
+    assert sorted(folds, key=lambda f: f[0]) == [(f, chosen, True) for f in range(5)]
+    assert spark.read.parquet(f"{tmp_path}/cross_validation").first()["cv_auprc_mean"] == 0.5
