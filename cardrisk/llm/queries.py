@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import bpe, decontaminate, licenses, minhash, passages, quality, secrets, suffixes, topk, toxicity
+from cardrisk.llm import bpe, decontaminate, licenses, minhash, mixing, passages, quality, secrets, suffixes, topk, toxicity
 from cardrisk.llm.frames import fold
 
 LEAST_TOXICITY, LEAST_QUALITY = 0.5, 0.3
@@ -110,3 +110,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove 50-byte strings that also occur in earlier documents, and digest what is left."""
     rows = suffixes.without_repeats(table(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of half as many words again takes from each document; sources weigh 3, 1 and 2 in turn."""
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("place") % 3 + 1).cast("int"))
+    rows = mixing.mixed(table(spark, data_dir, "documents"), weight)
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
