@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,21 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 << 20
 
 
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession, limit: int = BATCH_BYTES) -> None:
+    """Let no Arrow batch of this session grow much beyond ``limit`` bytes: rows of texts and sets are large.
+
+    Spark and the Python worker each hold a batch in every running task, beside the heap.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    kind = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    now = re.fullmatch(r"(\d+)([bkmg]?)b?", str(spark.conf.get(name)).strip().lower())
+    if not now or int(now[1]) * kind[now[2] or "b"] > limit:
+        spark.conf.set(name, str(limit))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``limit`` bytes, so that working memory stays bounded."""
     sizes = batch.column(column)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import map_slices
+from cardrisk.llm.frames import bound_batches, map_slices
 from cardrisk.llm.graph import components
 from cardrisk.llm.shingles import MIX, scrambled, shingle_set
 from cardrisk.session import shared_dir
@@ -179,10 +179,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat an id each give a row and are linked by any of their texts. Documents without words are linked with nothing.
     """
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = signed(docs).checkpoint()
     # Equal sets stand for one another: only the smallest id of each content is compared.
-    first = rows.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
+    # Stored, so that the join can split a content that very many documents share.
+    first = rows.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")).checkpoint()
     rows = rows.join(first, "content", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"), "bands").checkpoint()
     kept = rows.where("doc_id = first and bands is not null")
     pairs = candidates(kept).checkpoint()

@@ -21,7 +21,7 @@ DELETE, INSERT, RENAME, TRUNCATED = 2, 5, 1, 5
 WHITE = " \t\n\x0b\x0c\r"
 NAMES = {"u": "user", "a": "assistant"}
 #: Turns searched at once. Longer conversations are searched in parts, for every role before and after a part.
-PART = 64
+PART = 16
 FACTS = "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 
 
