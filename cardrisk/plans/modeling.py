@@ -1,33 +1,31 @@
 """Feature-table, training, tuning, bundle and scoring jobs.
 
-Every fit and every metric is a distributed job; the driver only loops over
-folds and trials and holds fitted parameters. Fold fits of one trial run on
-parallel driver threads so Spark schedules them side by side.
+The classifier that scores the history is fitted by MLlib on all training rows. Searches and
+cross-validation fit many smaller models side by side, see :mod:`cardrisk.operators.search`.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import math
-import random
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import NUMERIC_INPUTS
+from cardrisk.functions.columns import NUMERIC_INPUTS, V_COLUMNS
+from cardrisk.operators import boosting
 from cardrisk.operators import metrics as m
 from cardrisk.operators import model as md
 from cardrisk.operators import oversample as ov
 from cardrisk.operators import pipeline as pl
+from cardrisk.operators import search as se
 from cardrisk.operators import validate
 from cardrisk.operators.clean import deduplicate_content, drop_missing
 from cardrisk.operators.registry import serving_version
 from cardrisk.operators.sampling import stratified_folds
 from cardrisk.plans.common import history, training_rows
-from cardrisk.session import fresh_dir, shared_dir
+from cardrisk.session import exists, fresh_dir, shared_dir, stage, stored
 from cardrisk.sources.history import with_split
 from cardrisk.sources.tables import read_table
 
@@ -48,12 +46,6 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.apply_chain(rows, state, keep=("txn_id", "split", "Class"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def classifier(spark: SparkSession, data_dir: str, params: dict | None = None):
     """The classifier fitted on a data folder's training rows, saved with its feature order.
 
@@ -63,7 +55,7 @@ def classifier(spark: SparkSession, data_dir: str, params: dict | None = None):
 
     p = {**md.DEFAULTS, **(params or {})}
     path = f"{shared_dir(spark)}/classifiers/{_bundle_key(training_digest(spark, data_dir), p)}"
-    if _exists(spark, f"{path}/model/metadata"):
+    if exists(spark, f"{path}/model/metadata"):
         return GBTClassificationModel.load(f"{path}/model")
     train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull())
     model = md.fit_gbt(train, NUMERIC_INPUTS, params=p)
@@ -84,100 +76,58 @@ def feature_importance(spark: SparkSession, data_dir: str, params: dict | None =
     return md.importance(classifier(spark, data_dir, params), NUMERIC_INPUTS, spark)
 
 
-def _fold_ap(train: DataFrame, folds: DataFrame, fold: int, features, params: dict, oversample: bool, pos_weight) -> float | None:
-    fit_rows = train.join(folds.filter(F.col("fold") != fold).select("txn_id"), "txn_id")
-    held = train.join(folds.filter(F.col("fold") == fold).select("txn_id"), "txn_id")
-    if oversample:
-        # Distances need every input; the held part keeps its rows with missing values.
-        fit_rows = ov.smote(drop_missing(fit_rows, features).select("txn_id", *features, "Class"), features).drop("synthetic")
-    model = md.fit_gbt(fit_rows, features, params=params, pos_weight=pos_weight)
-    scored = md.score(model, held, features, keep=("txn_id", "Class")).withColumn("label", F.col("Class"))
-    row = m.ranking_metrics(scored.withColumn("g", F.lit(1)), ["g"]).first()
-    return None if row is None else row["average_precision"]
+def search_sample(rows: DataFrame, features: Sequence[str], k: int = 5, max_rows: int = boosting.MAX_ROWS) -> DataFrame:
+    """At most ``max_rows`` labelled rows with their ``weight`` and their stratified ``fold``."""
+    columns = [c for c in dict.fromkeys(["txn_id", *features, "Class"])]
+    return stored(boosting.bounded_sample(stratified_folds(rows.select(*columns), k=k), max_rows), "search-sample")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
-    """Stratified k-fold average precision; SMOTE only ever sees the fitting part of a fold."""
-    train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull()).select("txn_id", *NUMERIC_INPUTS, "Class").checkpoint()
-    return fold_summary(train, NUMERIC_INPUTS, params or {}, k)
-
-
-def fold_summary(train: DataFrame, features, params: dict, k: int) -> DataFrame:
-    """Mean, deviation and range of the average precision over stratified folds, with oversampled fitting parts."""
-    folds = stratified_folds(train, k=k).select("txn_id", "fold").checkpoint()
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        aps = list(pool.map(lambda f: _fold_ap(train, folds, f, features, params, True, 1.0), range(k)))
-    vals = [a for a in aps if a is not None]
-    mean = sum(vals) / len(vals) if vals else None
-    std = math.sqrt(sum((a - mean) ** 2 for a in vals) / len(vals)) if vals else None
-    return train.sparkSession.createDataFrame([(mean, std, min(vals) if vals else None, max(vals) if vals else None)],
-                                 "cv_auprc_mean double, cv_auprc_std double, cv_auprc_min double, cv_auprc_max double")
-
-
-def sample_params(rng: random.Random) -> dict:
-    """One draw from the search space (trees in steps of 50, log-uniform rate)."""
-    return {
-        "trees": rng.randrange(100, 1001, 50),
-        "depth": rng.randint(3, 10),
-        "rate": math.exp(rng.uniform(math.log(0.001), math.log(0.3))),
-        "subsample": rng.uniform(0.5, 1.0),
-        "col_subsample": rng.uniform(0.5, 1.0),
-        "min_child": rng.randint(1, 20),
-        "min_gain": rng.uniform(0.0, 5.0),
-    }
-
-
-def search(spark: SparkSession, train: DataFrame, features, n_trials: int = 50, k: int = 5, seed: int = 42,
-           draw: Callable[[random.Random], dict] = sample_params, prune_after: int = 5, prune_fold: int = 2) -> list[dict]:
-    """Random search with median pruning over stratified folds, without oversampling.
-
-    Every trial is fitted with exactly the settings that ``draw`` gives and the result reports. A
-    trial is stopped after ``prune_fold`` folds when its running mean is below the median of earlier
-    trials at that fold.
+    """Average precision of the boosted trees over stratified folds; only the fitting part of a fold is oversampled."""
+    return fold_summary(search_sample(training_rows(spark, data_dir), NUMERIC_INPUTS, k), NUMERIC_INPUTS, params, k)
+
+
+def fold_summary(sample: DataFrame, features: Sequence[str], params: dict | None, k: int) -> DataFrame:
+    found = se.fold_precisions(se.oversampled_folds(sample, features, {"auto": 1.0}, k), features, params).collect()
+    return sample.sparkSession.createDataFrame([se.summary([r.ap for r in found])],
+                                               "cv_auprc_mean double, cv_auprc_std double, cv_auprc_min double, cv_auprc_max double")
+
+
+def balancing_comparison(spark: SparkSession, data_dir: str, k: int = 5, params: dict | None = None) -> DataFrame:
+    """Average precision over the same folds without, with half and with full oversampling of frauds."""
+    ratios = {"none": None, "0.5": 0.5, "auto": 1.0}
+    complete = drop_missing(training_rows(spark, data_dir), [*V_COLUMNS, "Amount", "Class"])
+    sample = search_sample(complete, [*V_COLUMNS, "Amount"], k)
+    found = se.fold_precisions(se.oversampled_folds(sample, [*V_COLUMNS, "Amount"], ratios, k), [*V_COLUMNS, "Amount"], params).collect()
+    rows = []
+    for setting in ratios:
+        ap_mean, ap_std, _, _ = se.summary([r.ap for r in found if r.setting == setting])
+        rows.append((setting, sum(r.synthetic for r in found if r.setting == setting), ap_mean, ap_std))
+    best = max(rows, key=lambda r: -1.0 if r[2] is None else r[2])  # the first of equals
+    return spark.createDataFrame([(*r, r is best) for r in rows], "setting string, synthetic bigint, ap_mean double, ap_std double, best boolean")
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50, store: str | None = None) -> DataFrame:
+    """Fifty trials of boosted-tree settings scored by mean fold average precision, with median pruning.
+
+    Finished fits are kept in the folder ``store``; a search that starts there again goes on from them.
     """
-    train = train.checkpoint()
-    folds = stratified_folds(train, k=k, seed=seed).select("txn_id", "fold").checkpoint()
-    w = md.positive_weight(train)
-    rng = random.Random(seed)
-    trials = []
-    at_fold = []
-    for t in range(n_trials):
-        p = draw(rng)
-        with ThreadPoolExecutor(max_workers=prune_fold) as pool:
-            first = list(pool.map(lambda f: _fold_ap(train, folds, f, features, p, False, w), range(prune_fold)))
-        first = [a if a is not None else 0.0 for a in first]
-        running = sum(first) / len(first)
-        pruned = False
-        if t >= prune_after and at_fold:
-            ordered = sorted(at_fold)
-            median = ordered[len(ordered) // 2] if len(ordered) % 2 else (ordered[len(ordered) // 2 - 1] + ordered[len(ordered) // 2]) / 2
-            pruned = running < median
-        at_fold.append(running)
-        mean_ap = None
-        if not pruned:
-            with ThreadPoolExecutor(max_workers=k - prune_fold) as pool:
-                rest = list(pool.map(lambda f: _fold_ap(train, folds, f, features, p, False, w), range(prune_fold, k)))
-            allv = first + [a if a is not None else 0.0 for a in rest]
-            mean_ap = sum(allv) / len(allv)
-        trials.append({"trial": t, "params": p, "mean_ap": mean_ap, "pruned": pruned})
-    done = [x for x in trials if x["mean_ap"] is not None]
-    best = max(done, key=lambda x: (x["mean_ap"], -x["trial"])) if done else None
-    for x in trials:
-        x["best"] = best is not None and x["trial"] == best["trial"]
-    return trials
-
-
-def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    """Fifty trials of boosted-tree settings scored by mean fold average precision, with median pruning."""
-    train = training_rows(spark, data_dir).filter(F.col("Class").isNotNull()).select("txn_id", *NUMERIC_INPUTS, "Class")
-    trials = search(spark, train, NUMERIC_INPUTS, n_trials=n_trials)
+    store = store or f"{shared_dir(spark)}/searches/{_bundle_key(training_digest(spark, data_dir), {'trials': n_trials})}"
+    trials = se.search(search_sample(training_rows(spark, data_dir), NUMERIC_INPUTS), NUMERIC_INPUTS, store, n_trials)
+    return trial_table(spark, trials)
+
+
+def trial_table(spark: SparkSession, trials: list[dict]) -> DataFrame:
     rows = [(x["trial"], json.dumps(x["params"], sort_keys=True), x["mean_ap"], x["pruned"], x["best"]) for x in trials]
     return spark.createDataFrame(rows, "trial int, params string, mean_ap double, pruned boolean, best boolean")
 
 
 def training_digest(spark: SparkSession, data_dir: str) -> str:
     """A fingerprint of the content of a data folder's training rows; it changes whenever they do."""
-    rows = training_rows(spark, data_dir)
+    return content_digest(training_rows(spark, data_dir))
+
+
+def content_digest(rows: DataFrame) -> str:
     r = rows.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
     return "/".join(map(str, r))
 
@@ -200,7 +150,7 @@ def build_bundle(spark: SparkSession, data_dir: str, path: str, params: dict | N
 def bundle_path(spark: SparkSession, data_dir: str, params: dict | None = None) -> str:
     """The saved bundle for a data folder, trained on first use and again when its training rows change."""
     path = f"{shared_dir(spark)}/bundles/{_bundle_key(training_digest(spark, data_dir), params or BUNDLE_PARAMS)}"
-    if not _exists(spark, f"{path}/model/metadata"):
+    if not exists(spark, f"{path}/model/metadata"):
         build_bundle(spark, data_dir, path, params)
     return path
 
@@ -251,39 +201,46 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(meta["version"]).alias("model_version"))
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5,
-                      out_dir: str | None = None) -> DataFrame:
-    """Drift check, search, cross-validation, fit, threshold on validation, test metrics, release gate, and save unless blocked."""
+def train_fraud_model(spark: SparkSession, data_dir: str, n_trials: int = 50, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Drift check, search, cross-validation, fit, threshold on validation rows, test metrics, release gate, and save unless blocked.
+
+    Every step leaves its table in ``out_dir``. A run that starts there again, after a failure or with the same data,
+    takes up finished steps; without ``out_dir``, the folder belongs to the content of the data. The trees are fitted on a bounded sample
+    (``boosting.MAX_ROWS``); thresholds and metrics cover all rows.
+    """
     from cardrisk.plans.evaluation import split_drift_flags
 
-    target = out_dir or fresh_dir(spark, "fraud-model")
-    split_drift_flags(spark, data_dir).write.parquet(f"{target}/drift")
-    rows = labelled_splits(spark, data_dir).checkpoint()
-    train = rows.filter(F.col("split") == "train")
-    state = pl.fit_chain(train)
-    features = state["features"] + ["Time"]
-    feats = pl.apply_chain(rows.withColumn("Time_raw", F.col("Time")), state, keep=("txn_id", "split", "Class", "Time_raw"))
-    feats = feats.withColumnRenamed("Time_raw", "Time").checkpoint()
-    ftrain = feats.filter(F.col("split") == "train")
-    inputs = ftrain.select("txn_id", *features, "Class")
-    trials = search(spark, inputs, features, n_trials=n_trials, k=k)
-    best = next((x for x in trials if x["best"]), None)
-    params = best["params"] if best else BUNDLE_PARAMS
-    fold_summary(inputs, features, params, k).write.parquet(f"{target}/cross_validation")
-    model = md.fit_gbt(ftrain, features, params=params)
-    scored = md.score(model, feats, features, keep=("txn_id", "split", "Class")).withColumn("label", F.col("Class")).withColumn("g", F.lit(1))
-    best_t = m.best_threshold(scored.filter(F.col("split") == "val"), ["g"])
-    threshold = best_t.first()["threshold"] if best_t.count() else 0.5
-    test = scored.filter(F.col("split") == "test")
-    counts = m.decision_metrics(m.confusion_counts(test, best_t, ["g"])).first()
+    rows = labelled_splits(spark, data_dir)
+    digest = _bundle_key(content_digest(rows), {"trials": n_trials, "folds": k})
+    target = out_dir or f"{shared_dir(spark)}/fraud-models/{digest}"
+    step = lambda name, make: stage(spark, f"{target}/{name}", make)
+    step("drift", lambda: split_drift_flags(spark, data_dir))
+
+    rows = step("rows", lambda: rows)
+    state = json.loads(step("chain", lambda: spark.createDataFrame([(json.dumps(pl.fit_chain(rows.where("split = 'train'"))),)], "state string")).first().state)
+    features = [*state["features"], "Time"]
+    feats = step("features", lambda: pl.apply_chain(rows, state, keep=("txn_id", "split", "Class", "Time")))
+    sample = step("sample", lambda: search_sample(feats.where("split = 'train'"), features, k))
+    trials = step("trials", lambda: trial_table(spark, se.search(sample, features, f"{target}/fits", n_trials, k)))
+    params = json.loads(trials.where("best").first().params)
+    step("cross_validation", lambda: fold_summary(sample, features, params, k))
+    model = boosting.Trees.from_json(step("trees", lambda: boosting.fitted(sample, features, params)).first().model)
+
+    scored = step("scores", lambda: boosting.score(model, feats, features, keep=("txn_id", "split", "Class")))
+    scored = scored.withColumn("label", F.col("Class")).withColumn("g", F.lit(1))
+    best = m.best_threshold(scored.where("split = 'val'"), ["g"])
+    found = best.first()
+    threshold = found["threshold"] if found else 0.5
+    test = scored.where("split = 'test'")
+    counts = m.decision_metrics(m.confusion_counts(test, best, ["g"])).first()
     ranks = m.ranking_metrics(test, ["g"]).first()
     precision = counts["precision"] if counts else 0.0
     status = "APPROVED" if precision >= m.GATE_PRECISION else "BLOCKED"
     if status == "APPROVED":
-        pl.save_bundle(spark, f"{target}/bundle", {**state, "features": features}, model, threshold, f"trained-{_bundle_key(data_dir, params)}")
-    n_test = test.count()
+        release = {"features": features, "state": state, "threshold": threshold, "version": f"trained-{digest}"}
+        step("release", lambda: spark.createDataFrame([(json.dumps(release), model.to_json())], "about string, model string"))
     row = (float(threshold), ranks["roc_auc"] if ranks else None, ranks["average_precision"] if ranks else None,
-           precision, counts["recall"] if counts else 0.0, counts["f1"] if counts else 0.0, n_test, status)
+           precision, counts["recall"] if counts else 0.0, counts["f1"] if counts else 0.0, test.count(), status)
     return spark.createDataFrame([row], "threshold double, roc_auc double, average_precision double, precision double, "
                                         "recall double, f1 double, n_test bigint, status string")
 

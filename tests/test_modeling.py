@@ -1,9 +1,26 @@
+import inspect
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import model as md
+from cardrisk.operators import search as se
 from cardrisk.plans import modeling as mo
 from cardrisk.sources.tables import read_table
 
+COLUMNS = ["a", "b", "c"]
+
+
+@pytest.fixture(scope="module")
+def labelled_sample(spark):
+    """Rows whose label depends on a and b; some values are missing."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + x[:, 1] + rng.normal(size=300) / 2 > 1.5).astype(int)
+    rows = [(i, *(None if rng.random() < 0.02 else float(v) for v in x[i]), int(y[i]), 1.0, i % 5) for i in range(300)]
+    return spark.createDataFrame(rows, "txn_id long, a double, b double, c double, Class int, weight double, fold int").cache()
+
 
 def test_bundle_reloads_and_scores_identically(spark, odd_dir):
     out = mo.model_bundle_roundtrip(spark, odd_dir)
@@ -36,21 +53,48 @@ def test_classifier_scores_do_not_depend_on_partitioning_and_follow_the_data(spa
     assert scores[0] != scores[2]
 
 
-def test_training_runs_the_whole_search_and_validates_its_choice(spark, sf001, tmp_path, monkeypatch):
-    asked, folds = [], []
-    chosen = {"trees": 3, "depth": 2}
+def test_search_runs_every_trial_once_and_prunes_by_the_first_folds(spark, labelled_sample, tmp_path):
+    store = str(tmp_path / "fits")
+    few = lambda rng: {**se.sample_params(rng), "trees": rng.randint(2, 6)}
+    run = lambda n: se.search(labelled_sample, COLUMNS, store, n_trials=n, draw=few)
+    first = run(7)
+    fits = spark.read.parquet(store).count()
+    assert run(7) == first and spark.read.parquet(store).count() == fits  # a restart repeats nothing
+    assert fits == sum(2 if t["pruned"] else 5 for t in first)
+    longer = run(9)
+    assert longer[:7] == [{**t, "best": longer[i]["best"]} for i, t in enumerate(first)] and sum(t["best"] for t in longer) == 1
+    at_two = {t: (a + b) / 2 for t in range(9) for a, b in [[r.ap for r in spark.read.parquet(store).where(f"trial = {t} and fold < 2").orderBy("fold").collect()]]}
+    for t in longer:
+        earlier = [at_two[i] for i in range(t["trial"])]
+        assert t["pruned"] == (t["trial"] >= 5 and at_two[t["trial"]] < np.median(earlier))
+        assert (t["mean_ap"] is None) == t["pruned"]
+
 
-    def search(spark, train, features, n_trials, k, draw=mo.sample_params):
-        asked.append((n_trials, k, draw))
-        return [{"trial": 0, "params": chosen, "mean_ap": 0.5, "pruned": False, "best": True}]
+def test_held_folds_are_neither_fitted_nor_oversampled(spark, labelled_sample):
+    folds = se.oversampled_folds(labelled_sample, COLUMNS, {"none": None, "half": 0.5}, k=3).toPandas()
+    rows = labelled_sample.where("fold < 3").toPandas()
+    ids = lambda frame: sorted(map(str, frame[COLUMNS].to_numpy().tolist()))
+    for (setting, fold), part in folds.groupby(["setting", "fold"]):
+        held, fitted = part[part.held], part[~part.held]
+        assert ids(held) == ids(rows[rows.fold == fold]) and not held.synthetic.any()
+        others = labelled_sample.where(f"fold <> {fold}").dropna(subset=COLUMNS).toPandas()
+        assert ids(fitted[~fitted.synthetic]) == ids(others)
+        positives, negatives = (fitted.Class == 1).sum(), (fitted.Class == 0).sum()
+        assert positives == (negatives // 2 if setting == "half" else (others.Class == 1).sum())
+    found = se.fold_precisions(spark.createDataFrame(folds), COLUMNS, {"trees": 5}).collect()
+    assert len(found) == 6 and all(0 <= r.ap <= 1 for r in found)
 
-    def fold_ap(train, _, fold, features, params, oversample, weight):
-        folds.append((fold, params, oversample))
-        return 0.5
 
-    monkeypatch.setattr(mo, "search", search)
-    monkeypatch.setattr(mo, "_fold_ap", fold_ap)
-    assert mo.train_fraud_model(spark, sf001, out_dir=str(tmp_path)).count() == 1
-    assert asked == [(50, 5, mo.sample_params)]
-    assert sorted(folds, key=lambda f: f[0]) == [(f, chosen, True) for f in range(5)]
-    assert spark.read.parquet(f"{tmp_path}/cross_validation").first()["cv_auprc_mean"] == 0.5
+def test_fraud_model_is_trained_in_steps_that_a_restart_takes_up(spark, sf001, tmp_path, monkeypatch):
+    assert inspect.signature(mo.train_fraud_model).parameters["n_trials"].default == 50
+    few = lambda rng: {**se.sample_params(rng), "trees": 20}
+    monkeypatch.setattr(se.search, "__defaults__", (50, 5, 42, few, 5, 2))
+    out = mo.train_fraud_model(spark, sf001, n_trials=3, k=2, out_dir=str(tmp_path)).first()
+    steps = {p.name: p.stat().st_mtime for p in tmp_path.iterdir()}
+    assert {"drift", "trials", "cross_validation", "scores"} <= steps.keys()
+    assert round((out.threshold - 0.01) / (0.98 / 199), 6) % 1 < 1e-4 or out.threshold == 0.5
+    assert (out.status == "APPROVED") == (out.precision >= 0.3) == ("release" in steps)
+    test_rows = spark.read.parquet(f"{tmp_path}/rows").where("split = 'test'")
+    assert out.n_test == test_rows.count() and test_rows.where("Class is null").count() == 0
+    assert mo.train_fraud_model(spark, sf001, n_trials=3, k=2, out_dir=str(tmp_path)).first() == out
+    assert {p.name: p.stat().st_mtime for p in tmp_path.iterdir()} == steps
