@@ -6,12 +6,17 @@ are applied to every history row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS, TEXT_COLUMNS
+from cardrisk.functions.columns import CONTENT_COLUMNS, MEASURE_INPUTS, NUMERIC_INPUTS, TEXT_COLUMNS
 from cardrisk.operators import features as fe
+from cardrisk.operators import stages as st
 from cardrisk.plans.common import history, training_rows
+from cardrisk.session import fresh_dir, stored
 from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
@@ -271,3 +276,25 @@ MERCHANT_VELOCITY_FEATURES_SQL = WITH_HISTORY + """
 SELECT txn_id, CASE WHEN known THEN txns_1h END AS txns_1h, CASE WHEN known THEN txns_24h END AS txns_24h,
   CASE WHEN known THEN avg_amount_24h END AS avg_amount_24h FROM v
 """
+
+
+def applied_chain(spark: SparkSession, data_dir: str, chain: Pipeline, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """Fit ``chain`` on training rows, save it, and apply the saved chain to every transaction: one row for each feature."""
+    path = fresh_dir(spark, "feature-chain")
+    chain.fit(stored(training_rows(spark, data_dir, columns), "training-rows")).save(path)
+    return st.feature_table(PipelineModel.load(path), history(spark, data_dir, columns=columns))
+
+
+def configured_feature_table(spark: SparkSession, data_dir: str, interactions: bool = True, scaling: str = "robust",
+                             more: Sequence[Estimator | Transformer] = ()) -> DataFrame:
+    """The feature chain with interactions, encoded text columns and a choice of scaling, in long form.
+
+    ``more`` takes further ``pyspark.ml`` stages; their output columns become features too.
+    """
+    return applied_chain(spark, data_dir, st.feature_chain(interactions, scaling, more))
+
+
+def selected_feature_table(spark: SparkSession, data_dir: str, method: str = "rfe", keep: int = 20) -> DataFrame:
+    """Every transaction reduced to the inputs that a selection on training rows keeps, in long form."""
+    selector = st.FeatureSelector(inputCols=NUMERIC_INPUTS, method=method, keep=keep)
+    return applied_chain(spark, data_dir, Pipeline(stages=[selector]), [*NUMERIC_INPUTS, "Class"])
