@@ -22,6 +22,7 @@ from cardrisk.operators import pipeline as pl
 from cardrisk.operators import search as se
 from cardrisk.operators import validate
 from cardrisk.operators.clean import deduplicate_content, drop_missing
+from cardrisk.operators.explain import explained
 from cardrisk.operators.registry import serving_version
 from cardrisk.operators.sampling import stratified_folds
 from cardrisk.plans.common import history, training_rows
@@ -76,6 +77,11 @@ def feature_importance(spark: SparkSession, data_dir: str, params: dict | None =
     return md.importance(classifier(spark, data_dir, params), NUMERIC_INPUTS, spark)
 
 
+def explain_flagged_transactions(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """For every transaction that the classifier flags, how much each input moved its score."""
+    return explained(classifier(spark, data_dir, params), history(spark, data_dir, columns=NUMERIC_INPUTS), NUMERIC_INPUTS)
+
+
 def search_sample(rows: DataFrame, features: Sequence[str], k: int = 5, max_rows: int = boosting.MAX_ROWS) -> DataFrame:
     """At most ``max_rows`` labelled rows with their ``weight`` and their stratified ``fold``."""
     columns = [c for c in dict.fromkeys(["txn_id", *features, "Class"])]
