@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import CONTENT_COLUMNS, MEASURE_INPUTS, NUMERIC_INPUTS
 from cardrisk.functions.quantiles import quantiles_wide, unpivot
+from cardrisk.session import stored
 
 STRATEGIES = ("drop", "keep_first", "keep_last")
 
@@ -86,7 +87,7 @@ def apply_impute(df: DataFrame, fills: dict, keep: Sequence[str] = ("txn_id",))
 def fit_fences(train: DataFrame, cols: Sequence[str] = MEASURE_INPUTS) -> DataFrame:
     """Per column: mean, sample sd, z-score fences, quartiles, IQR fences and training outlier counts."""
     cols = list(cols)
-    long = unpivot(train, cols).filter(F.col("value").isNotNull())
+    long = unpivot(stored(train.select(*cols), "inputs"), cols).filter(F.col("value").isNotNull())
     mom = long.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
     q = quantiles_wide(long, ["feature"], {"q1": 0.25, "q3": 0.75})
     f = mom.join(q, "feature", "left").select(

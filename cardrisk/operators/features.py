@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.exprs import SECONDS_PER_DAY, SECONDS_PER_HOUR, TWO_PI, elapsed_day_of_week, hour_of_day
 from cardrisk.functions.quantiles import quantiles_wide, unpivot
+from cardrisk.session import stored
 
 TIME_FEATURES = ["hour_of_day", "day_of_week", "is_night", "is_weekend", "is_business_hr", "hour_sin", "hour_cos"]
 INTERACTIONS = [("V1", "V2"), ("V3", "V4"), ("V14", "V17")]
@@ -202,7 +203,7 @@ def minmax_expr(c: str, lo, hi):
 
 def fit_robust(train: DataFrame, cols) -> dict:
     """Median and IQR per column from exact interpolated quartiles (IQR 0 becomes 1)."""
-    wide = quantiles_wide(unpivot(train, cols), ["feature"], {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()
+    wide = quantiles_wide(unpivot(stored(train.select(*cols), "inputs"), cols), ["feature"], {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()
     got = {r["feature"]: r for r in wide}
     out = {}
     for c in cols:

@@ -20,6 +20,7 @@ from cardrisk.functions.binning import histogram
 from cardrisk.functions.columns import MEASURE_INPUTS, NUMERIC_INPUTS
 from cardrisk.functions.exprs import hour_of_day, nan_to_null, safe_ratio, sign_log1p
 from cardrisk.functions.quantiles import quantiles_wide, unpivot
+from cardrisk.session import stored
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -78,7 +79,7 @@ def time_span(raw: DataFrame) -> DataFrame:
 
 def describe_columns(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column."""
-    long = unpivot(df, cols)
+    long = unpivot(stored(df.select(*cols), "inputs"), cols)
     base = long.groupBy("feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
@@ -214,7 +215,8 @@ def _fences(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS, label: str = "Class") -> DataFrame:
     """Quartiles, whiskers and outliers per feature, over all rows and per class."""
-    base = unpivot(df, cols, ids=[label]).filter(F.col("value").isNotNull())
+    # The inputs are read several times: once to sketch, once to count, once to find the outliers.
+    base = unpivot(stored(df.select(label, *cols), "inputs"), cols, ids=[label]).filter(F.col("value").isNotNull())
     overall = base.select(F.lit("all").alias("grp"), "feature", "value")
     by_class = base.filter(F.col(label).isNotNull()).select(F.col(label).cast("string").alias("grp"), "feature", "value")
     long = overall.unionByName(by_class)
@@ -239,7 +241,7 @@ def box_stats(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS, label: str =
 
 def outlier_summary(df: DataFrame, cols: Sequence[str] = MEASURE_INPUTS) -> DataFrame:
     """Three-sigma range, IQR fence, and how many values fall beyond each."""
-    long = unpivot(df, cols).filter(F.col("value").isNotNull())
+    long = unpivot(stored(df.select(*cols), "inputs"), cols).filter(F.col("value").isNotNull())
     mom = long.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
     f = _fences(long, ["feature"]).join(mom, "feature")
     f = f.select(
