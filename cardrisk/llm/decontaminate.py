@@ -2,8 +2,8 @@
 
 A window of a document as long as an item gets a SimHash fingerprint of its weighted shingles. A
 multi-index over blocks of the fingerprint finds every item within a Hamming radius, and the exact
-weighted similarity of the shingles decides. Only windows that share a shingle with the item are
-fingerprinted: the similarity of all others is zero.
+weighted similarity of the shingles decides. Only windows that hold enough of an item's shingles, wherever
+they stand, are fingerprinted: all others stay below the least similarity.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ BLOCKS, ERRORS = 8, 2
 RADIUS = BLOCKS * (ERRORS + 1) - 1
 #: Items that one pass over the documents looks for; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
-NEAR = np.array([[bin(a ^ b).count("1") <= ERRORS for b in range(256)] for a in range(256)])
+#: For each value of a block, the values that differ from it in at most ERRORS bits.
+CLOSE = [[b for b in range(256) if (a ^ b).bit_count() <= ERRORS] for a in range(256)]
 SIEVE_BITS = 22
 
 
@@ -53,17 +54,19 @@ class Benchmark:
         self.most = float(np.log1p(total))
         self.weight = {s: float(np.log1p(total / n)) for s, n in holders.items()}
         self.counts = {i: Counter(x.tolist()) for i, x in lists.items()}
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, x in lists.items():
-            for at, s in enumerate(x.tolist()):
-                self.places[s].append((i, at))
+        self.own_weight = {i: self.total(c) for i, c in self.counts.items()}
+        self.holders: dict[int, list[int]] = defaultdict(list)
+        for i, c in self.counts.items():
+            for s in c:
+                self.holders[s].append(i)
         self.sizes = sorted({min(SHINGLE, n) for n in self.length.values()})
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self.sieve[np.array(list(self.places), np.uint64) >> np.uint64(64 - SIEVE_BITS)] = True
-        self.by_length: dict[int, tuple[list[int], np.ndarray]] = {}
-        for n in set(self.length.values()):
-            ids = sorted(i for i, m in self.length.items() if m == n)
-            self.by_length[n] = ids, np.array([self.fingerprint(lists[i]) for i in ids])
+        self.sieve[np.array(list(self.holders), np.uint64) >> np.uint64(64 - SIEVE_BITS)] = True
+        self.marks = {i: self.fingerprint(x) for i, x in lists.items()}
+        self.index: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        for i, mark in self.marks.items():
+            for block, value in enumerate(mark.tolist()):
+                self.index[self.length[i], block, value].append(i)
 
     def weigh(self, shingle: int) -> float:
         """Shingles of few items weigh more; those of one item or none weigh most."""
@@ -76,16 +79,26 @@ class Benchmark:
 
     def near(self, length: int, mark: np.ndarray) -> list[int]:
         """Every item of ``length`` words whose fingerprint lies within the radius."""
-        ids, marks = self.by_length[length]
-        alike = np.flatnonzero(NEAR[marks, mark].any(axis=1))
-        apart = np.unpackbits(marks[alike] ^ mark, axis=1).sum(axis=1)
-        return [ids[k] for k in alike[apart <= RADIUS]]
+        found = {i for block, value in enumerate(mark.tolist()) for close in CLOSE[value] for i in self.index.get((length, block, close), ())}
+        return [i for i in sorted(found) if np.unpackbits(self.marks[i] ^ mark).sum() <= RADIUS]
+
+    def total(self, counts: Counter) -> float:
+        return sum(self.weigh(s) * n for s, n in counts.items())
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         """Weight that item and window share, by the weight that either has; repeats count."""
         a, b = self.counts[item], Counter(shingles.tolist())
-        total = lambda c: sum(self.weigh(s) * n for s, n in c.items())
-        return total(a & b) / total(a | b)
+        return self.total(a & b) / self.total(a | b)
+
+    def windows_of(self, item: int, hits: np.ndarray, weights: np.ndarray, width: int, count: int) -> np.ndarray:
+        """Starts of the windows of ``width`` shingles, in a text of ``count``, whose ``hits`` weigh enough to be like the item."""
+        least = LEAST * self.own_weight[item] * (1 - 1e-9)
+        sums = np.concatenate([[0.0], np.cumsum(weights)])
+        if sums[-1] < least:
+            return np.zeros(0, np.int64)
+        starts = np.unique(np.clip(hits[:, None] - np.arange(width), 0, max(0, count - width)))
+        inside = sums[np.searchsorted(hits, starts + width)] - sums[np.searchsorted(hits, starts)]
+        return starts[inside >= least]
 
     def find(self, text: str | None) -> dict[int, tuple[float, int]]:
         """The places of the items that a text holds, each with its best similarity and the first word of that window."""
@@ -93,12 +106,16 @@ class Benchmark:
         words = words_of(text)
         for size in self.sizes:
             shingles = windows(words, size)
-            starts = set()
+            hits: dict[int, list[int]] = defaultdict(list)
             for p in np.flatnonzero(self.sieve[shingles >> np.uint64(64 - SIEVE_BITS)]).tolist():
-                for item, at in self.places.get(int(shingles[p]), ()):
-                    n = self.length[item]
-                    if min(SHINGLE, n) == size and len(words) * 4 >= n * 3:
-                        starts.add((n, max(0, min(p - at, len(words) - n))))
+                for item in self.holders.get(int(shingles[p]), ()):
+                    if min(SHINGLE, self.length[item]) == size:
+                        hits[item].append(p)
+            starts = set()
+            for item, places in hits.items():
+                weights = np.array([self.weigh(s) for s in shingles[places].tolist()])
+                n = self.length[item]
+                starts.update((n, s) for s in self.windows_of(item, np.array(places), weights, n - size + 1, len(shingles)).tolist())
             for n, start in sorted(starts):
                 window = shingles[start : start + n - size + 1]
                 for item in self.near(n, self.fingerprint(window)):
