@@ -225,4 +225,5 @@ def nodes(conversations: DataFrame, shard: int = SHARD) -> DataFrame:
 
     parents = top.select(F.col("node").alias("parent"), F.col("conv_id").alias("found"))
     joined = roots.join(F.broadcast(parents), "parent").withColumn("parent_conv_id", F.col("found")).select(below.columns)
-    return below.where("parent_conv_id is not null").unionByName(joined).unionByName(top).drop("node", "parent")
+    found = below.where("parent_conv_id is not null").unionByName(joined).unionByName(top)
+    return found.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", *TOTALS, "ends_sha256")
