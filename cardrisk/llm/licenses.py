@@ -1,8 +1,9 @@
 """License scan with ordered signature rules, in DataFrame functions only.
 
-Every rule is a way of naming a license combined with a way of declaring one. A rule runs only on
-documents that hold its keyword. Where detections overlap, one that lies inside a detection of a
-stronger rule is dropped.
+A rule is either a sentence of a license text or of its customary notice, or a way of naming a license
+combined with a way of declaring one. A rule runs only on documents that hold its keyword. Where
+detections overlap, one that lies inside a detection of a stronger rule, or inside a longer one of an
+equally strong rule, is dropped.
 """
 
 from __future__ import annotations
@@ -70,6 +71,39 @@ NAMES = [
     ("cc-by-nc-4.0", "creative commons", "creative commons attribution non ?commercial 4 0(?: international)?"),
 ]
 
+GRANT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+REDISTRIBUTION = "redistribution and use in source and binary forms(?: of the software as well as documentation)? with or without modification are permitted provided that"
+ISC_GRANT = "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+PUBLISHED = "general public license(?: gpl)? as published by the free software foundation (?:either )?version"
+SOME = "(?:[^ ]+ ){0,160}?"  # words between two sentences of one license text
+
+#: label, keyword and wording of license texts and notices, as in NAMES. A text that goes on from another's opening holds it, and so replaces it.
+TEXTS = [
+    ("mit", "permission is hereby granted", GRANT),
+    ("mit-0", "permission is hereby granted", f"{GRANT} {SOME}furnished to do so the software is provided as is"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("bsd-2-clause", "redistribution and use", REDISTRIBUTION),
+    ("bsd-3-clause", "redistribution and use", f"{REDISTRIBUTION} {SOME}(?:neither the names?|the names?) of {SOME}(?:endorse or promote products derived from this software)"),
+    ("bsd-4-clause", "all advertising materials", f"{REDISTRIBUTION} {SOME}all advertising materials mentioning features or use of this software {SOME}endorse or promote products derived from this software without"),
+    ("isc", "permission to use copy", f"{ISC_GRANT} provided that the above copyright notice"),
+    ("0bsd", "permission to use copy", f"{ISC_GRANT} the software is provided as is"),
+    ("postgresql", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "january 2004", "apache license version 2 0 january 2004"),
+    ("gpl-2.0", "as published by", f"{PUBLISHED} 2"),
+    ("gpl-3.0", "as published by", f"{PUBLISHED} 3"),
+    ("lgpl-2.1", "as published by", f"lesser {PUBLISHED} 2 1"),
+    ("lgpl-3.0", "as published by", f"lesser {PUBLISHED} 3"),
+    ("agpl-3.0", "as published by", f"affero {PUBLISHED} 3"),
+    ("mpl-2.0", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2.0", "accompanying materials", "this program and the accompanying materials are made available under the terms of the eclipse public license(?: v)? 2 0"),
+    ("zlib", "in no event will the authors", "in no event will the authors be held liable for any damages arising from the use of this software permission is granted to anyone to use this software for any purpose"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("ofl-1.1", "font software", "this font software is licensed under the sil open font license version 1 1"),
+]
+#: The confidence that the wording of a license gives.
+WORDED = 0.97
+
 #: How a license is declared, strongest first, with the confidence that it gives.
 FORMS = [
     (1.0, "spdx license identifier {}"),
@@ -89,7 +123,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def rules() -> list[tuple[str, str, str, float]]:
     """``(label, keyword, pattern, confidence)`` of every rule; a higher confidence is a higher priority."""
     whole = "(?<= ){}(?= )"
-    made = [(label, word, whole.format(form.format(name)), sure) for sure, form in FORMS for label, word, name in NAMES]
+    made = [(label, word, whole.format(wording), WORDED) for label, word, wording in TEXTS]
+    made += [(label, word, whole.format(form.format(name)), sure) for sure, form in FORMS for label, word, name in NAMES]
     made += [(label, word, whole.format(name), BARE) for label, word, name in NAMES if "licen" in name.replace("(?: license)?", "")]
     return made
 
@@ -118,7 +153,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
     Words are runs of digits, letters and characters outside ASCII, numbered from 0; A-Z count as
     a-z. ``phrases`` holds every place of the fixed phrases, ``detections`` what is left of the rule
-    matches: ``label, confidence, first, last``.
+    matches: ``label, confidence, first, last``. Equally strong rules that match the same words all stay,
+    so a place can have two labels; repeated rows are scanned each on its own.
     """
     table = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(c).alias("confidence")) for a, k, p, c in rules()])
     fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?<= ){phrase}(?= )").alias("pattern")) for phrase, label in PHRASES.items()])
@@ -126,7 +162,7 @@ def scan(docs: DataFrame) -> DataFrame:
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), GAP, " ")), F.lit(" "))
     rows = docs.select(F.col("doc_id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), words.alias("words"))
     # A document without any keyword skips all rules.
-    hit = reduce(or_, [F.contains("words", F.lit(k)) for k in sorted({k for _, k, _ in NAMES})])
+    hit = reduce(or_, [F.contains("words", F.lit(k)) for k in sorted({k for _, k, _ in NAMES + TEXTS})])
     rows = rows.withColumn("words", F.when(hit, F.col("words")))
 
     def matches(r: Column, *more: tuple[str, Column]) -> Column:
@@ -139,7 +175,8 @@ def scan(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words",
         F.when(F.col("words").isNotNull(), base).alias("phrases"), F.when(F.col("words").isNotNull(), found).alias("found"),
     )
-    inside = lambda d, e: (e["first"] <= d["first"]) & (e["last"] >= d["last"]) & (e["confidence"] > d["confidence"])
+    longer = lambda d, e: (e["confidence"] == d["confidence"]) & (e["last"] - e["first"] > d["last"] - d["first"])
+    inside = lambda d, e: (e["first"] <= d["first"]) & (e["last"] >= d["last"]) & ((e["confidence"] > d["confidence"]) | longer(d, e))
     kept = F.filter("found", lambda d: ~F.exists("found", lambda e: inside(d, e)))
     none = lambda c, kind: F.coalesce(c, F.array().cast(kind))
     return rows.select(
