@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from cardrisk.llm.frames import map_slices
 
 SPACES = b" \t\n\r\x0b\x0c"
-#: White space outside ASCII. The encoder looks ahead after white space, so no cut may follow one of these.
-WIDE_SPACES = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: White space outside ASCII, as UTF-8. The encoder looks ahead after white space, so no cut may follow one of these.
+WIDE_SPACES = re.compile("|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f \u3000".split(" ") + [chr(c) for c in range(0x2000, 0x200B)]).encode())
 #: How byte-level encoders split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_FRAGMENTS = 600_000
+#: Memory for encoded fragments in each worker, what an entry takes beside its bytes, and the longest fragment that is kept.
+CACHE_BYTES, ENTRY_BYTES, LONGEST_KEPT = 96 << 20, 150, 512
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -61,15 +62,16 @@ class Codec:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.cuts = self.certain_cuts()
-        self.ascii_cuts = self.cuts & (np.arange(65536) < 0x8000)
         self.cache: dict[bytes, bytes] = {}
+        self.cached = 0
 
     def certain_cuts(self) -> np.ndarray:
         """For each byte pair (first * 256 + second), whether a text is always cut between the two.
 
-        The pair lies in no token, so no merge can span it. It also ends a word in the word pattern:
-        a letter or digit before white space or punctuation, or punctuation before white space. The
-        pattern starts afresh there, so both sides encode alike on their own.
+        The pair lies in no token, so no merge can span it. The word pattern must also go on alike when
+        it starts afresh there. It does where the pair ends a word: a letter or digit before white space
+        or punctuation, or punctuation before white space. It does too before any character outside
+        ASCII, as a word of letters, digits or marks may be cut in two, but for what follows white space.
         """
         inside = np.zeros(65536, bool)
         for token in self.tokens:
@@ -79,15 +81,18 @@ class Codec:
         alphanumeric = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
         space = np.isin(np.arange(256), list(SPACES))
         ends = alphanumeric[first] | space[second] | ((first >= 128) & (second != ord("'")))
-        return ~inside & ends & ~space[first] & ~alphanumeric[second] & (second < 128)
+        starts = second >= 0xC0  # the first byte of a character outside ASCII
+        return ~inside & ~space[first] & (starts | ends & ~alphanumeric[second] & (second < 128))
 
     def fragments(self, text: str) -> list[bytes]:
         raw = text.encode("utf-8", "replace")
         if len(raw) < 2:
             return [raw] if raw else []
         b = np.frombuffer(raw, np.uint8)
-        table = self.ascii_cuts if WIDE_SPACES.search(text) else self.cuts
-        at = (np.flatnonzero(table[b[:-1].astype(np.uint16) * np.uint16(256) + b[1:]]) + 1).tolist()
+        cut = self.cuts[b[:-1].astype(np.uint16) * np.uint16(256) + b[1:]]
+        if not text.isascii():
+            cut[[m.end() - 1 for m in WIDE_SPACES.finditer(raw, 0, len(raw) - 1)]] = False
+        at = (np.flatnonzero(cut) + 1).tolist()
         return [raw[i:j] for i, j in zip([0, *at], [*at, len(raw)])]
 
     def encode(self, text: str) -> np.ndarray:
@@ -98,13 +103,18 @@ class Codec:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> np.ndarray:
-        fragments, cache = self.fragments(text), self.cache
-        if len(cache) > CACHED_FRAGMENTS:
-            cache.clear()
-        for f in fragments:
-            if f not in cache:
-                cache[f] = array("i", self.pieces.encode_ordinary(f.decode())).tobytes()
-        return np.frombuffer(b"".join(map(cache.__getitem__, fragments)), np.int32)
+        known = self.cache.get
+        return np.frombuffer(b"".join([known(f) or self.encode_fragment(f) for f in self.fragments(text)]), np.int32)
+
+    def encode_fragment(self, fragment: bytes) -> bytes:
+        ids = array("i", self.pieces.encode_ordinary(fragment.decode())).tobytes()
+        if len(fragment) <= LONGEST_KEPT:
+            if self.cached > CACHE_BYTES:
+                self.cache.clear()
+                self.cached = 0
+            self.cache[fragment] = ids
+            self.cached += len(fragment) + len(ids) + ENTRY_BYTES
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids. Bytes that are no valid UTF-8 become U+FFFD; unknown ids give nothing."""
