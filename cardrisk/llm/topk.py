@@ -12,28 +12,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Candidates whose lists are read together, and queries that read them together.
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 128
-#: Shares of the lists read after each round.
-DEPTHS = (0.25, 0.5, 0.75, 1.0)
+#: Candidates whose lists are read together, queries that are sent to them together, and queries whose bounds are held at once.
+BLOCK_ROWS, SENT_QUERIES, BLOCK_QUERIES = 8192, 1024, 128
+#: Shares of the lists read after each round. Even vectors settle late: their components hold no few that decide.
+DEPTHS = (0.5, 0.9, 0.95, 1.0)
 
 
 def best(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> list[np.ndarray]:
     """For each query, the positions of its ``k`` best rows, ties to the smaller id, leaving out the row whose id is ``own``."""
     n = len(rows)
     order = np.argsort(ids, kind="stable")
-    rows, ids = rows[order].astype(float), ids[order]
+    exact, ids = rows[order].astype(np.int64), ids[order]
+    rows = exact.astype(float)
     lists = np.sort(rows, axis=0)  # ascending; queries read them from either end
-    low, high = lists[0], lists[-1]
     done: list[np.ndarray] = [np.zeros(0, np.int64)] * len(queries)
-    active = np.arange(len(queries))
+    for start in range(0, len(queries), BLOCK_QUERIES):
+        settle(queries, rows, exact, lists, ids, own, k, np.arange(start, min(start + BLOCK_QUERIES, len(queries))), done)
+    return [order[found] if len(found) else found for found in done]
+
+
+def settle(
+    queries: np.ndarray, rows: np.ndarray, exact: np.ndarray, lists: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, active: np.ndarray, done: list[np.ndarray]
+) -> None:
+    """Read the sorted ``lists`` in step until each ``active`` query has its ``k`` best rows, and enter these in ``done``."""
+    n = len(rows)
+    low, high = lists[0], lists[-1]
+    asked = queries.astype(float)
+    # Bounds are floating-point sums: allow for their rounding, so that no row is lost to it.
+    slack = np.abs(asked) @ np.maximum(np.abs(low), np.abs(high)) * (8 + asked.shape[1]) * np.finfo(float).eps
     for depth in DEPTHS:
         read = min(n, max(1, int(np.ceil(n * depth))))
         top, bottom = lists[n - read], lists[read - 1]  # the last value read, from the top and from the bottom
-        up, down = np.maximum(queries[active], 0.0), np.minimum(queries[active], 0.0)
+        up, down = np.maximum(asked[active], 0.0), np.minimum(asked[active], 0.0)
         last = read == n
         if last:
-            upper = lower = queries[active] @ rows.T
+            upper = lower = asked[active] @ rows.T
         else:
             upper = up @ np.maximum(rows, top).T + down @ np.minimum(rows, bottom).T
             lower = up @ np.where(rows >= top, rows, low).T + down @ np.where(rows <= bottom, rows, high).T
@@ -46,20 +59,19 @@ def best(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray
                 continue
             floor = np.where(others, lower[i], -np.inf)
             kth = np.partition(floor, n - m)[n - m]
-            inside = np.flatnonzero(others & (upper[i] >= kth))
+            inside = np.flatnonzero(others & (upper[i] >= kth - 2 * slack[q]))
             if not last and len(inside) > 4 * k:
                 left.append(q)
                 continue
-            score = rows[inside] @ queries[q]  # outsiders cannot qualify: settle the few that can
-            done[q] = order[inside[np.lexsort((ids[inside], -score))[:m]]]
+            score = exact[inside] @ queries[q]  # outsiders cannot qualify: settle the few that can
+            done[q] = inside[np.lexsort((ids[inside], -score))[:m]]
         active = np.array(left, np.int64)
         if not len(active):
             break
-    return done
 
 
 def packed(vectors: DataFrame) -> DataFrame:
-    """Blocks of at most BLOCK_ROWS vectors of one length: ``width, ids, rows``."""
+    """Blocks of at most BLOCK_ROWS vectors of one length: ``width, ids, rows``, in the narrowest integers that hold the components."""
 
     def run(batches):
         for batch in batches:
@@ -69,7 +81,8 @@ def packed(vectors: DataFrame) -> DataFrame:
                 at = np.flatnonzero(widths == width)
                 for start in range(0, len(at), BLOCK_ROWS):
                     part = at[start : start + BLOCK_ROWS]
-                    values = rows.take(pa.array(part)).flatten().to_numpy().astype(np.int32)
+                    values = rows.take(pa.array(part)).flatten().to_numpy()
+                    values = values.astype(np.promote_types(np.min_scalar_type(min(values.min(), -1)), np.min_scalar_type(-max(values.max(), 0) - 1)))
                     yield pa.RecordBatch.from_pydict({"width": pa.array([width], pa.int32()), "ids": [ids[part].tobytes()], "rows": [values.tobytes()]})
 
     return vectors.mapInArrow(run, "width int, ids binary, rows binary")
@@ -78,26 +91,28 @@ def packed(vectors: DataFrame) -> DataFrame:
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows with the highest inner product for each query.
 
-    Both inputs hold ``vec_id`` and ``v``, an array of integers that fit 32 bits, as made by
-    `quantized`. A query's own row takes no part; equal scores go to the smaller id. Vectors are only
+    Both inputs hold ``vec_id`` and ``v``, an array of long integers, as made by `quantized`; scores
+    are exact as far as they fit 64 bits. The queries are sent to the candidates, of which there are more. A query's own row takes no part; equal scores go to the smaller id. Vectors are only
     compared with vectors of the same length. A repeated id counts as often as it occurs.
     """
-    n_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    asked = queries.groupBy(F.size("v").alias("width"), block.alias("block")).agg(F.collect_list(F.struct("vec_id", "v")).alias("asked"))
-    pairs = packed(vectors).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(asked, ["width", "block"])
+    dealt = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    n_parts, n_groups = (max(1, -(-rows.count() // size)) for rows, size in ((queries, SENT_QUERIES), (vectors, BLOCK_ROWS)))
+    asked = queries.groupBy(F.size("v").alias("width"), dealt("vec_id", n_parts).alias("part")).agg(F.collect_list(F.struct("vec_id", "v")).alias("asked"))
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    pairs = packed(vectors).withColumn("group", dealt("ids", n_groups)).join(asked, ["width", "group"])
 
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 asked = batch.column("asked")[row].values
                 own = asked.field("vec_id").to_numpy()
-                q = asked.field("v").flatten().to_numpy().reshape(len(own), -1).astype(float)
+                q = asked.field("v").flatten().to_numpy().reshape(len(own), -1)
                 ids = np.frombuffer(batch.column("ids")[row].as_py(), np.int64)
-                x = np.frombuffer(batch.column("rows")[row].as_py(), np.int32).reshape(len(ids), -1)
+                raw = batch.column("rows")[row].as_py()
+                x = np.frombuffer(raw, f"i{len(raw) // (len(ids) * q.shape[1])}").reshape(len(ids), -1)
                 found = best(q, x, ids, own, k)
                 at, to = np.repeat(np.arange(len(own)), [len(f) for f in found]), np.concatenate(found).astype(np.int64)
-                score = (q[at].astype(np.int64) * x[to].astype(np.int64)).sum(axis=1)
+                score = (q[at] * x[to].astype(np.int64)).sum(axis=1)
                 yield pa.RecordBatch.from_pydict({"query_id": own[at], "vec_id": ids[to], "score": score})
 
     found = pairs.select("ids", "rows", "asked").mapInArrow(run, "query_id long, vec_id long, score long")
