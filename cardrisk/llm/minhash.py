@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,19 @@ def spanning(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> list[tu
     return out
 
 
+def links_of_blocks(docs: pa.Table) -> pa.Table:
+    """``a, b``: links between the groups of one or two blocks ``i`` and ``j`` of a bucket."""
+    sides = []
+    for name in ("i", "j"):
+        side = docs.filter(pc.equal(docs["block"], docs[name]))
+        sets = side["set"].combine_chunks()
+        flat, ends = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+        sides.append((side["component"].to_numpy(), [flat[a:b] for a, b in zip(ends, ends[1:])]))
+    (left, x), (right, y) = sides
+    links = spanning(left, right, alike(x, y) & (left[:, None] != right)) if x and y else []
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def links_between_groups(kept: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """``a, b``: links between the groups of documents that share a bucket, found by comparing all its documents.
 
@@ -151,25 +165,12 @@ def links_between_groups(kept: DataFrame, sets: DataFrame, groups: DataFrame) ->
     mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), n_blocks, mark(1), mark(2))
     mixed = mixed.where("n > 2 and low < high").groupBy("n", "mark1", "mark2").agg(F.min(F.struct("bucket", "n_blocks")).alias("one")).select("one.*")
     members = rows.join(mixed, "bucket").select("bucket", "n_blocks", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int").alias("block"), "doc_id", "component")
-    blocks = members.join(sets, "doc_id").groupBy("bucket", "n_blocks", "block").agg(F.collect_list(F.struct("component", "set")).alias("docs"))
-    # Each block meets every block of its bucket, itself included.
+    # Each block meets every block of its bucket, itself included. Sets travel as rows of their own, so no
+    # executor holds more of a bucket than two blocks.
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
-    met = blocks.select("bucket", "block", "docs", other).groupBy("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-
-    def run(batches):
-        for batch in batches:
-            for sides in batch.column("sides"):
-                found = []
-                for docs in sides.values.field("docs") if len(sides.values) else []:
-                    s = docs.values.field("set")
-                    ends = np.concatenate([[0], np.cumsum(s.value_lengths().to_numpy())])
-                    flat = s.flatten().to_numpy()
-                    found.append((docs.values.field("component").to_numpy(), [flat[a:b] for a, b in zip(ends, ends[1:])]))
-                (left, x), (right, y) = found[0], found[-1]
-                links = spanning(left, right, alike(x, y) & (left[:, None] != right))
-                yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return met.agg(F.collect_list(F.struct("docs")).alias("sides")).select("sides").mapInArrow(run, "a long, b long")
+    met = members.join(sets, "doc_id").select("bucket", "block", "component", "set", other)
+    met = met.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "set")
+    return met.groupBy("bucket", "i", "j").applyInArrow(links_of_blocks, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
