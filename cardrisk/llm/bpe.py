@@ -25,7 +25,7 @@ WIDE_SPACES = re.compile("|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f
 #: How byte-level encoders split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Memory for encoded fragments in each worker, what an entry takes beside its bytes, and the longest fragment that is kept.
-CACHE_BYTES, ENTRY_BYTES, LONGEST_KEPT = 96 << 20, 150, 512
+CACHE_BYTES, ENTRY_BYTES, LONGEST_KEPT = 32 << 20, 150, 512
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -131,6 +131,11 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+def joined(ids: list[np.ndarray]) -> pa.ListArray:
+    """The token ids of several texts as one Arrow column."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids))
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text; a null or empty text has none.
 
@@ -139,9 +144,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def work(batch: pa.RecordBatch) -> dict:
-        ids = [codec(tokenizer_path).encode(t or "") for t in batch.column("text").to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
+        return {"doc_id": batch.column("doc_id"), "ids": joined([codec(tokenizer_path).encode(t or "") for t in batch.column("text").to_pylist()])}
 
     return map_slices(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id long, ids array<int>", work)
 
@@ -158,3 +161,17 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), rows, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, ids, text``: what :func:`decode` gives for the result of :func:`encode`.
+
+    Both steps run in one pass, so a task needs one Python worker with one copy of the vocabulary, not two.
+    """
+
+    def work(batch: pa.RecordBatch) -> dict:
+        ids = [codec(tokenizer_path).encode(t or "") for t in batch.column("text").to_pylist()]
+        return {"doc_id": batch.column("doc_id"), "ids": joined(ids), "text": [codec(tokenizer_path).decode(x) for x in ids]}
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return map_slices(rows, "doc_id long, ids array<int>, text string", work)

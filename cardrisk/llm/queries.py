@@ -24,8 +24,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
-    path = tokenizer_file()
-    rows = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), path), path)
+    rows = bpe.round_trip(table(spark, data_dir, "documents"), tokenizer_file())
     return rows.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
