@@ -38,8 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text``: token ids and the text that they decode to."""
-    path = tokenizer_file()
-    return bpe.decode(bpe.encode(docs, path), path).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
+    return bpe.round_trip(docs, tokenizer_file()).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
 STAGES = [
