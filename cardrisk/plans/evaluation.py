@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import NUMERIC_INPUTS
+from cardrisk.functions.columns import NUMERIC_INPUTS, TEXT_COLUMNS
 from cardrisk.functions.exprs import safe_ratio, utc_date
 from cardrisk.operators import drift
 from cardrisk.operators import metrics as m
 from cardrisk.operators.registry import thresholds
 from cardrisk.plans.common import history, scores
-from cardrisk.session import fresh_dir
-from cardrisk.sources.history import fit_rows, split_labels
+from cardrisk.session import fresh_dir, stored
+from cardrisk.sources.history import HELD_OUT, fit_rows, latest_scores, split_labels
 from cardrisk.sources.check_sql import WITH_HISTORY
 from cardrisk.sources.tables import read_table
 
@@ -372,3 +372,34 @@ SELECT model_version, day, n_reference, n_comparison, round(psi, 6) AS psi,
   CASE WHEN round(psi, 6) >= 0.2 THEN 'high' WHEN round(psi, 6) >= 0.1 THEN 'mild' ELSE 'stable' END AS level
 FROM ps WHERE n_reference > 0
 """
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test transactions that training rows repeat under another id, with the number of copies.
+
+    The label is no part of the comparison. Two 64-bit hashes stand for the inputs of a transaction, so only they and the ids are
+    shuffled; training rows are counted per content before the join, so content that very many of them share is one row there.
+    """
+    rows = history(spark, data_dir)
+    ids = read_table(spark, data_dir, "model_scores")
+    numbers = [F.coalesce(F.col(c) + F.lit(0.0), F.lit(float("nan"))) for c in NUMERIC_INPUTS]  # -0.0 + 0.0 is 0.0
+    texts = [F.col(c) for c in TEXT_COLUMNS]
+    parts = [*numbers, *texts, *[c.isNull() for c in texts]]
+    keyed = stored(rows.select("txn_id", F.xxhash64(F.lit(0), *parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b")), "contents")
+    copies = fit_rows(keyed, ids).groupBy("a", "b").agg(F.count(F.lit(1)).alias("train_copies"), F.min("txn_id").alias("train_txn_id"))
+    held = keyed.join(ids.filter(F.col("split").isin(*HELD_OUT)).select("txn_id", "split").distinct(), "txn_id")
+    return held.join(copies, ["a", "b"]).select("txn_id", "split", "train_copies", "train_txn_id")
+
+
+_SAME_CONTENT = " AND ".join(f'h."{c}" IS NOT DISTINCT FROM t."{c}"' for c in [*NUMERIC_INPUTS, *TEXT_COLUMNS])
+SPLIT_LEAKAGE_SQL = WITH_HISTORY + f"""
+SELECT h.txn_id, h.split, count(*) AS train_copies, min(t.txn_id) AS train_txn_id
+FROM (SELECT DISTINCT L.*, s.split FROM L JOIN model_scores s USING (txn_id) WHERE s.split IN ('val', 'test')) h
+JOIN T t ON {_SAME_CONTENT}
+GROUP BY h.txn_id, h.split
+"""
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score beside the fraud probability that an isotonic fit on its version's validation scores gives it."""
+    return m.calibrated(latest_scores(read_table(spark, data_dir, "model_scores")), history(spark, data_dir, columns=["Class"]))

@@ -10,20 +10,21 @@ from cardrisk.operators import pipeline as pl
 from cardrisk.operators import requests as rq
 from cardrisk.operators.registry import serving_version
 from cardrisk.plans.modeling import bundle_path
-from cardrisk.session import fresh_dir
+from cardrisk.session import fresh_dir, stored
 from cardrisk.sources.tables import read_stream, read_table
 from cardrisk.streaming.sinks import latest_by_key
 
 OUTPUT = ["request_id", "item", "received_at", "probability", "prediction", "is_fraud", "threshold", "model_version"]
 
 
-def score_parsed(parsed: DataFrame, meta: dict, model) -> DataFrame:
-    """Scores for valid parsed transactions (the decision uses the unrounded probability)."""
+def score_parsed(parsed: DataFrame, meta: dict, model, also: tuple[str, ...] = ()) -> DataFrame:
+    """Scores for valid parsed transactions, with the columns ``also`` (the decision uses the unrounded probability)."""
     state = meta["state"]
-    feats = pl.apply_chain(parsed, state, keep=("request_id", "item", "received_at"))
-    scored = md.score(model, feats, state["features"], keep=("request_id", "item", "received_at"))
+    keep = ("request_id", "item", "received_at", *also)
+    feats = pl.apply_chain(parsed, state, keep=keep)
+    scored = md.score(model, feats, state["features"], keep=keep)
     pred, fraud, rounded = md.decide(F.col("probability"), meta["threshold"])
-    return scored.select("request_id", "item", "received_at", rounded.alias("probability"), pred.alias("prediction"),
+    return scored.select(*keep, rounded.alias("probability"), pred.alias("prediction"),
                          fraud.alias("is_fraud"), F.lit(float(meta["threshold"])).alias("threshold"),
                          F.lit(meta["version"]).alias("model_version"))
 
@@ -72,3 +73,24 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     meta, model = serving_bundle(spark, data_dir, bundle_path(spark, data_dir))
     parsed = rq.parse_requests(read_table(spark, data_dir, "score_requests"), keep=())
     return score_parsed(parsed.filter("valid"), meta, model).select(*OUTPUT)
+
+
+def unserved_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Requests that the log never shows as answered with status 200, with ``attempts`` and ``last_status``.
+
+    Copies of a request or of a log row count once. A request without an id matches no log row.
+    """
+    tried = log.filter(F.col("request_id").isNotNull()).distinct().groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.struct("ts", "status_code"))["status_code"].alias("last_status"),
+        F.count_if(F.col("status_code") == 200).alias("served"))
+    known = rq.distinct_requests(requests).join(tried, "request_id", "left").filter(F.coalesce("served", F.lit(0)) == 0)
+    return known.withColumn("attempts", F.coalesce("attempts", F.lit(0)).cast("long")).drop("served")
+
+
+def replay_unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the transactions of requests that the service never answered, with the saved serving model; the scores are written."""
+    also = ("client_ref", "attempts", "last_status")
+    meta, model = serving_bundle(spark, data_dir, bundle_path(spark, data_dir))
+    lost = unserved_requests(read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "scoring_log"))
+    parsed = rq.parse_requests(lost, keep=also, dedupe=False).filter("valid")
+    return stored(score_parsed(parsed, meta, model, also).select(*OUTPUT[:2], "client_ref", "received_at", *also[1:], *OUTPUT[3:]), "replayed")

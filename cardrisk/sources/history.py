@@ -131,3 +131,16 @@ def scored_set(model_scores: DataFrame, history: DataFrame) -> DataFrame:
         .filter(F.col("probability").isNotNull())
         .join(labels, "txn_id")
     )
+
+
+def latest_scores(model_scores: DataFrame) -> DataFrame:
+    """``txn_id, model_version, split, probability``: each pair's latest score, if it is a probability.
+
+    A pair whose latest rows disagree is left out. Rows without a time count as the earliest.
+    """
+    at = F.coalesce(F.unix_micros("scored_at"), F.lit(-(2**62)))
+    row = F.struct("probability", "split")
+    latest = model_scores.groupBy("txn_id", "model_version").agg(
+        F.max(F.struct(at.alias("k"), row.alias("c"))).alias("hi"), F.min(F.struct((-at).alias("k"), row.alias("c"))).alias("lo"))
+    return (latest.filter(F.col("hi.c").eqNullSafe(F.col("lo.c"))).select("txn_id", "model_version", "hi.c.split", "hi.c.probability")
+            .filter(F.col("probability").between(0.0, 1.0)))

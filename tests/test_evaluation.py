@@ -17,6 +17,7 @@ CASES = [
     ("psi", e.psi, e.PSI_SQL, ["n_reference"]),
     ("split_drift_flags", e.split_drift_flags, e.SPLIT_DRIFT_FLAGS_SQL, ["comparison", "feature"]),
     ("score_drift_daily", e.score_drift_daily, e.SCORE_DRIFT_DAILY_SQL, ["model_version", "day"]),
+    ("split_leakage", e.split_leakage, e.SPLIT_LEAKAGE_SQL, ["txn_id", "split"]),
     ("champion_challenger_compare", e.champion_challenger_compare, e.CHAMPION_CHALLENGER_COMPARE_SQL, ["n"]),
 ]
 

@@ -22,3 +22,21 @@ def test_stream_equals_batch_and_survives_a_restart(spark, odd_dir):
     reqs.filter("half = 2").drop("half").repartition(4).write.mode("append").parquet(f"{src}/score_requests.parquet")
     resumed = sc.stream_score_requests(spark, src, work_dir=work, max_files_per_trigger=1)
     assert_frames_match(resumed, batch, ["request_id", "item"])
+
+
+def test_unserved_requests_count_their_distinct_attempts(spark):
+    requests = spark.createDataFrame(
+        [(i, 0, "c", "/predict", "{}") for i in (1, 1, 2, 3, None)], "request_id long, s long, client_ref string, endpoint string, payload string"
+    ).selectExpr("request_id", "timestamp_seconds(s) AS received_at", "client_ref", "endpoint", "payload")
+    log = spark.createDataFrame(
+        [(1, 5, 500), (1, 6, 200), (2, 5, 500), (2, 5, 500), (2, 7, 503), (2, 7, 429), (None, 8, 200)], "request_id long, s long, status_code int"
+    ).selectExpr("request_id", "timestamp_seconds(s) AS ts", "status_code")
+    got = {(r.request_id, r.attempts, r.last_status) for r in sc.unserved_requests(requests, log).collect()}
+    assert got == {(2, 3, 503), (3, 0, None), (None, 0, None)}
+
+
+def test_replayed_requests_get_the_scores_of_the_stream(spark, odd_dir):
+    usual = {(r.request_id, r.item): r.probability for r in sc.score_requests_batch(spark, odd_dir).collect()}
+    served = {r.request_id for r in read_table(spark, odd_dir, "scoring_log").filter("status_code = 200").collect()}
+    got = {(r.request_id, r.item): r.probability for r in sc.replay_unserved_requests(spark, odd_dir).collect()}
+    assert got == {k: v for k, v in usual.items() if k[0] is None or k[0] not in served}
