@@ -99,7 +99,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     n_parts, n_groups = (max(1, -(-rows.count() // size)) for rows, size in ((queries, SENT_QUERIES), (vectors, BLOCK_ROWS)))
     asked = queries.groupBy(F.size("v").alias("width"), dealt("vec_id", n_parts).alias("part")).agg(F.collect_list(F.struct("vec_id", "v")).alias("asked"))
     asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    pairs = packed(vectors).withColumn("group", dealt("ids", n_groups)).join(asked, ["width", "group"])
+    # The queries are repeated for every group. Spark judges them by their size before that and would broadcast them all through the driver.
+    pairs = packed(vectors).withColumn("group", dealt("ids", n_groups)).hint("merge").join(asked.hint("merge"), ["width", "group"])
 
     def run(batches):
         for batch in batches:
