@@ -53,6 +53,12 @@ def test_classifier_scores_do_not_depend_on_partitioning_and_follow_the_data(spa
     assert scores[0] != scores[2]
 
 
+def test_rows_of_a_fit_lie_in_a_bounded_number_of_parts(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "txn_id").repartition(30)
+    laid = md.in_fixed_layout(rows, per_partition=100)
+    assert laid.rdd.getNumPartitions() == md.FIT_PARTS and laid.count() == 5000
+
+
 def test_search_runs_every_trial_once_and_prunes_by_the_first_folds(spark, labelled_sample, tmp_path):
     store = str(tmp_path / "fits")
     few = lambda rng: {**se.sample_params(rng), "trees": rng.randint(2, 6)}
