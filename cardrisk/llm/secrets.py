@@ -11,10 +11,12 @@ from __future__ import annotations
 import random
 import re
 import string
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 from math import log2
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +50,20 @@ PLAIN_PLACES = (
 #: Words that names of formats, modules and settings are made of.
 NAMING = ("iso", "date", "format", "utf", "text", "module", "version", "layout", "index", "table", "user", "report", "config", "page", "section", "model")
 EXAMPLES = 2000
-TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\sA-Za-z0-9+/_-]")
-#: A token that may belong to a secret: long enough, with a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*[0-9][A-Za-z0-9+/_-]*", re.A)
+BLOCK = 1 << 16  # tokens scored at once
+#: A text falls apart into tokens and the whitespace between them.
+PIECES = re.compile(r"[A-Za-z0-9+/_-]+|\s+|[^\sA-Za-z0-9+/_-]")
 LEAST = 6
 DIGIT = re.compile("[0-9]")
 HINTS = {"password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer", "credential", "private", "access"}
-HINTED = 17  # the feature that says whether one of HINTS stands before a token
+HINTED, WIDTH = 17, 32  # the feature that says whether one of HINTS stands before a token, and the number of features
 OUTSIDE, BEGIN, INSIDE = range(3)
-REACH = 200  # characters of context read on each side of a candidate
 #: Words with a number behind them, or numbers, joined by marks: how people name things.
 NAMED = re.compile(r"[+/_-]*(?:[A-Z]?[a-z]+[0-9]*|[0-9]+)(?:[+/_-]+(?:[A-Z]?[a-z]+[0-9]*|[0-9]+))*[+/_-]*", re.A)
+#: Marks beside a token that the field looks at.
+MARKS = {"=": 1, ":": 1, "'": 2, '"': 2, "@": 3, ".": 4}
+#: Shapes of so many tokens are remembered, if they aren't longer than that.
+KEPT, KEPT_LENGTH = 1 << 16, 64
 #: Longer texts are learned from in pieces of so many characters; an example is set into so many characters of one.
 PIECE, AROUND = 50_000, 4000
 
@@ -85,48 +90,66 @@ def overlapping(spans: list[Span]) -> Callable[[int, int], Span | None]:
     return find
 
 
-def features(tokens: list[re.Match], i: int, text: str, document: list[bool]) -> list[float]:
-    """What the field sees of token ``i``: shape, neighbours, and the features of its ``document``."""
-    t = tokens[i][0]
+def shape(t: str) -> bytes:
+    """What a piece of text looks like by itself: whether it is a token, its place in MARKS, if it is one of HINTS, if it is long with a digit, and features."""
+    if t.isspace():
+        return bytes(4 + SHAPES)
     n = len(t)
     counts = [t.count(c) for c in set(t)]
     entropy = -sum(c / n * log2(c / n) for c in counts)
     kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "-" for c in t)
     turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    before = [x[0].lower() for x in tokens[max(0, i - 4) : i]]
-    left = text[tokens[i].start() - 1 : tokens[i].start()]
-    right = text[tokens[i].end() : tokens[i].end() + 1]
-    return [
-        1.0, n >= 12, n >= 16, n >= 20, n >= 32, entropy > 2.5, entropy > 3.0, entropy > 3.5, turns >= 3, turns >= 6,
+    digit = DIGIT.search(t) is not None
+    return bytes([
+        1, MARKS.get(t, 0), t.lower() in HINTS, n >= LEAST and digit,
+        1, n >= 12, n >= 16, n >= 20, n >= 32, entropy > 2.5, entropy > 3.0, entropy > 3.5, turns >= 3, turns >= 6,
         "u" in kinds, "l" in kinds, "u" in kinds and "l" in kinds, "-" in kinds, kinds.count("d") * 2 > n,
-        all(c in "0123456789abcdef" for c in t), n == 1,
-        any(w in HINTS for w in before), bool(before) and before[-1] in "=:", left in ("'", '"'), right in ("'", '"'),
-        left == "@" or right == "@", left == "." or right == ".", left.isspace() or not left, right.isspace() or not right,
-        *document, NAMED.fullmatch(t) is not None,
-    ]
+        all(c in "0123456789abcdef" for c in t), n == 1, NAMED.fullmatch(t) is not None, n >= LEAST, digit,
+    ])
 
 
-def sequences(text: str) -> list[tuple[list[tuple[int, int]], list[list[float]]]]:
-    """Runs of adjoining tokens that may be secret, as spans and features.
-
-    Every other token is outside by definition. A chain that is known to be outside at some tokens
-    falls apart there, so tagging the runs alone gives the tags of the whole document.
-    """
-    at = [(m.start(), m.end()) for m in CANDIDATE.finditer(text) if m.end() - m.start() >= LEAST] if DIGIT.search(text) else []
-    runs: list[list[tuple[int, int]]] = []
-    for start, end in at:
-        if runs and start - runs[-1][-1][1] == 1 and not text[start - 1].isspace():
-            runs[-1] += [(start - 1, start), (start, end)]
-        else:
-            runs.append([(start, end)])
-    document = [len(at) > 1, len(at) > 5, "=" in text, "@" in text]
-    out = []
-    for run in runs:
-        low = max(0, run[0][0] - REACH)
-        tokens = list(TOKEN.finditer(text, low, min(len(text), run[-1][1] + 2)))
-        starts = [m.start() for m in tokens]
-        out.append((run, [features(tokens, bisect_left(starts, s), text, document) for s, _ in run]))
-    return out
+SHAPES = 20
+remembered = lru_cache(KEPT)(shape)
+
+
+class Tokens(NamedTuple):
+    """All tokens of a text. A run is a row of tokens without whitespace between them; a secret lies in one run."""
+
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray  # the first token of each run
+    long: np.ndarray  # tokens of LEAST characters or more with a digit
+    x: np.ndarray  # features, one row for each token
+
+    def runs(self) -> Iterator[slice]:
+        return map(slice, self.first.tolist(), [*self.first[1:].tolist(), len(self.start)])
+
+
+def tokens(text: str) -> Tokens:
+    """Every token of a text with what the field sees of it: its shape, its neighbours, and what the whole document looks like."""
+    parts = PIECES.findall(text)
+    number: dict[str, int] = {}
+    which = np.array([number.setdefault(t, len(number)) for t in parts], np.int64)
+    shapes = b"".join(remembered(t) if len(t) <= KEPT_LENGTH else shape(t) for t in number)
+    table = np.frombuffer(shapes, np.uint8).reshape(-1, 4 + SHAPES)[which]
+    ends = np.cumsum(np.array([len(t) for t in number], np.int64)[which])
+    real = table[:, 0] == 1
+    starts, ends, table = np.concatenate([[0], ends])[:-1][real], ends[real], table[real]
+    n = len(table)
+    if not n:
+        return Tokens(starts, ends, starts, real[:0], np.zeros((0, WIDTH), bool))
+    apart = np.concatenate([[True], starts[1:] != ends[:-1], [True]])  # whitespace or an end of the text before each token, and behind the last
+    mark, hint, long = np.pad(table[:, 1], 1), np.pad(table[:, 2], (4, 0)), table[:, 3] == 1
+    left, right = np.where(apart[:-1], 0, mark[:-2]), np.where(apart[1:], 0, mark[2:])
+    x = np.empty((n, WIDTH), bool)
+    x[:, :HINTED] = table[:, 4 : 4 + HINTED]
+    x[:, HINTED] = hint[:n] | hint[1 : n + 1] | hint[2 : n + 2] | hint[3 : n + 3]
+    around = [mark[:-2] == 1, left == 2, right == 2, (left == 3) | (right == 3), (left == 4) | (right == 4), apart[:-1], apart[1:]]
+    document = [long.sum() > 1, long.sum() > 5, "=" in text, "@" in text]
+    for i, column in enumerate([*around, *document], HINTED + 1):
+        x[:, i] = column
+    x[:, -(SHAPES - HINTED) :] = table[:, 4 + HINTED :]
+    return Tokens(starts, ends, np.flatnonzero(apart[:-1]), long, x)
 
 
 class Field:
@@ -180,6 +203,15 @@ class Field:
             move += 0.5 * up_move / np.sqrt(seen_move)
         return cls(emit, move)
 
+    def may_begin(self, x: np.ndarray) -> np.ndarray:
+        """Whether each token could be part of a secret. Where no token of a run could, its most likely tags are all outside.
+
+        Another tag changes the scores of at most two moves, each by no more than the best move is above staying outside.
+        """
+        gain = 2 * max(0.0, float(self.move.max() - self.move[OUTSIDE, OUTSIDE]))
+        blocks = [x[i : i + BLOCK].astype(float) @ self.emit for i in range(0, len(x), BLOCK)]
+        return np.concatenate([b[:, 1:].max(axis=1) + gain >= b[:, OUTSIDE] for b in blocks]) if blocks else np.zeros(0, bool)
+
     def viterbi(self, x: np.ndarray) -> list[int]:
         """The most likely tags of one run."""
         score, step = x @ self.emit, self.move + self.allowed()
@@ -194,19 +226,40 @@ class Field:
         return tags[::-1]
 
 
-def tagged(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training runs of a text: features, and the tags that the known patterns give."""
-    known = overlapping(known_spans(text))
-    out = []
-    for spans, x in sequences(text):
-        hit = [known(s, e) for s, e in spans]
-        tags = [OUTSIDE if h is None else INSIDE if i and hit[i - 1] == h else BEGIN for i, h in enumerate(hit)]
-        out.append((np.array(x, float), np.array(tags)))
-    return out
+def tagged(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Training runs of a text: features, the tags that the known patterns give, and whether a token is long with a digit.
+
+    Left out are runs of which nobody knows whether they are secret: found by a pattern but without a digit, or behind a word
+    such as "key" and neither found nor plain words.
+    """
+    hits = sorted((m.start(group), m.end(group), i) for i, (_, p, group, least) in enumerate(KINDS) for m in p.finditer(text) if len(m[group]) >= least)
+    found, known = tokens(text), overlapping(hits)
+    if not len(found.start):
+        return
+    wordlike = ~found.long & found.x[:, -3]
+    some = lambda of_tokens: np.logical_or.reduceat(of_tokens, found.first)
+    rare, doubtful = some(found.long), some(found.x[:, HINTED] & found.x[:, -2] & ~wordlike)
+    hit = np.zeros(len(rare), bool)
+    for start, end, _ in hits:
+        hit[np.searchsorted(found.start[found.first], start, side="right") - 1 : np.searchsorted(found.start[found.first], end)] = True
+    looks = np.packbits(found.x, axis=1).view(f"V{WIDTH // 8}").ravel()
+    seen = set()
+    for i, run in enumerate(found.runs()):
+        if hit[i] and rare[i]:
+            hit_by = [known(s, e) for s, e in zip(found.start[run].tolist(), found.end[run].tolist())]
+            tags = [OUTSIDE if h is None else INSIDE if k and hit_by[k - 1] == h else BEGIN for k, h in enumerate(hit_by)]
+            yield found.x[run].astype(float), np.array(tags), True
+        elif not hit[i] and not doubtful[i]:
+            look = looks[run].tobytes()
+            if rare[i] or look not in seen:
+                seen.add(look)
+                yield found.x[run].astype(float), np.zeros(run.stop - run.start, int), bool(rare[i])
 
 
 def made_secret(r: random.Random) -> str:
-    """A random credential: one run of characters with a digit, or three of them parted by dots."""
+    """A random credential: one run of characters, mostly with a digit, or three of them parted by dots."""
+    if r.random() < 0.1:
+        return "".join(r.choices(string.ascii_letters, k=r.randint(16, 44)))
     letters = r.choice([string.ascii_letters, string.ascii_lowercase, string.ascii_letters + "_-"])
     part = lambda n: "".join(r.choices(letters + string.digits * 2, k=n - 1)) + r.choice(string.digits)
     return ".".join(part(r.randint(16, 40)) for _ in range(3)) if r.random() < 0.15 else part(r.randint(8, 44))
@@ -237,31 +290,40 @@ def examples(texts: list[str], seed: int = 5) -> list[tuple[np.ndarray, np.ndarr
         start = at + 1 + len(before)
         end = start + len(value)
         whole = f"{text[:at]} {before}{value}{after} {text[at:]}"
-        for places, x in sequences(whole):
+        found = tokens(whole)
+        for run in found.runs():
+            places = list(zip(found.start[run].tolist(), found.end[run].tolist()))
             if places[0][0] < end and start < places[-1][1]:
                 held = [secret and s < end and start < e for s, e in places]
                 tags = [OUTSIDE if not h else INSIDE if k and held[k - 1] else BEGIN for k, h in enumerate(held)]
-                out.append((np.array(x, float), np.array(tags)))
+                out.append((found.x[run].astype(float), np.array(tags)))
     return out
 
 
 def fit(docs: DataFrame, max_docs: int = 2000) -> Field | None:
-    """Learn the field from documents that hold digits, first in a hash order of the text, and from made-up examples.
+    """Learn the field from documents, those with digits if there are any, first in a hash order of the text, and from made-up examples.
 
     At most ``max_docs`` documents are any, and as many more hold a match of a pattern, however rare
     these are; a text of more than ``PIECE`` characters counts as several. Numbers beside a word such as "key" that no pattern knows may be secrets or not, so only the
-    examples teach about them. Gives None if no document holds a digit: then there is nothing to tag.
+    examples teach about them. Gives None if there is no text.
     """
     text = F.col("text").cast("string")
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(PIECE))
     pieces = F.when(F.length(text) <= PIECE, F.array(text)).otherwise(F.transform(starts, lambda at: F.substring(text, at, F.lit(PIECE))))
-    texts = docs.select(F.explode(pieces).alias("text")).where(F.col("text").rlike("[0-9]"))
-    sample = [row.text for row in first_by_hash(texts, "text", max_docs).toLocalIterator()]
+    texts = docs.select(F.explode(pieces).alias("text")).where("text <> ''")
+    first = lambda rows: [row.text for row in first_by_hash(rows, "text", max_docs).toLocalIterator()]
+    sample = first(texts.where(F.col("text").rlike("[0-9]"))) or first(texts)
     if not sample:
         return None
-    known = [row.text for row in first_by_hash(texts.where(F.col("text").rlike(ANY_KIND)), "text", max_docs).toLocalIterator()]
-    runs = [(x, y) for text in dict.fromkeys(sample + known) for x, y in tagged(text) if y.any() or not x[:, HINTED].any()]
-    return Field.fit(runs + examples(sample))
+    known = first(texts.where(F.col("text").rlike(ANY_KIND)))
+    runs, plain = [], {}
+    for text in dict.fromkeys(sample + known):
+        for x, y, rare in tagged(text):
+            if rare:
+                runs.append((x, y))
+            else:  # most of a text: runs that look alike count once
+                plain[x.tobytes()] = x, y
+    return Field.fit(runs + list(plain.values()) + examples(sample))
 
 
 def spans(text: str, field: Field | None) -> list[Span]:
@@ -270,8 +332,12 @@ def spans(text: str, field: Field | None) -> list[Span]:
     if field is None:
         return found
     more: list[Span] = []
-    for places, x in sequences(text):
-        for (s, e), tag in zip(places, field.viterbi(np.array(x, float))):
+    found_in = tokens(text)
+    likely = np.flatnonzero(field.may_begin(found_in.x))
+    ends = np.append(found_in.first[1:], len(found_in.start))
+    for i in np.unique(np.searchsorted(found_in.first, likely, side="right") - 1).tolist():
+        run = slice(found_in.first[i], ends[i])
+        for s, e, tag in zip(found_in.start[run].tolist(), found_in.end[run].tolist(), field.viterbi(found_in.x[run])):
             if tag == BEGIN:
                 more.append((s, e, len(KINDS)))
             elif tag == INSIDE:

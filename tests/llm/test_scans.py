@@ -56,6 +56,25 @@ def test_names_and_product_ids_are_no_secrets(field):
         assert secrets.spans(text, field) == []
 
 
+def test_every_token_may_be_a_secret(field):
+    # None of these credentials is real. They hold no digit.
+    for before, secret, after in (("Authorization: Bearer ", "qRtLmXvKcBzWsYpNhGfD", " in"), ("server=main;pwd=", "kWzRbQnVtXcLpMsJ", ";")):
+        text = f"river {before}{secret}{after} stone"
+        assert [text[s:e] for s, e, _ in secrets.spans(text, field)] == [secret]
+    text = "river stone, (letter) cloud: https://example.com/x?a=b"
+    found = secrets.tokens(text)
+    assert "".join(text[s:e] for s, e in zip(found.start, found.end)) == text.replace(" ", "") and len(found.x) == len(found.start)
+
+
+def test_runs_that_are_passed_over_hold_no_secret(field):
+    r = random.Random(3)
+    pieces = ["key", "=", "river", "Bearer", " ", " ", ":", "aB3xQ9", "qRtLmXvKcB", "7", "."]
+    for _ in range(300):
+        found = secrets.tokens("".join(r.choice(pieces) for _ in range(12)))
+        likely = field.may_begin(found.x)
+        assert all(likely[run].any() or not any(field.viterbi(found.x[run])) for run in found.runs())
+
+
 def test_secret_scan_takes_time_in_proportion(field):
     r = random.Random(1)
 
