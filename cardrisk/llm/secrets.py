@@ -97,8 +97,12 @@ def shape(t: str) -> bytes:
     n = len(t)
     counts = [t.count(c) for c in set(t)]
     entropy = -sum(c / n * log2(c / n) for c in counts)
-    kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "-" for c in t)
-    turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    if t.isascii() and t.isalpha() and (n == 1 or t[1:].islower()):  # most words
+        kinds = ("u" if t[0].isupper() else "l") + "l" * (n - 1)
+        turns = int(n > 1 and kinds[0] == "u")
+    else:
+        kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "-" for c in t)
+        turns = sum(a != b for a, b in zip(kinds, kinds[1:]))
     digit = DIGIT.search(t) is not None
     return bytes([
         1, MARKS.get(t, 0), t.lower() in HINTS, n >= LEAST and digit,
@@ -209,7 +213,8 @@ class Field:
         Another tag changes the scores of at most two moves, each by no more than the best move is above staying outside.
         """
         gain = 2 * max(0.0, float(self.move.max() - self.move[OUTSIDE, OUTSIDE]))
-        blocks = [x[i : i + BLOCK].astype(float) @ self.emit for i in range(0, len(x), BLOCK)]
+        # Not a matrix product: its threads would compete with the other tasks for cores.
+        blocks = [np.einsum("ij,jk->ik", x[i : i + BLOCK], self.emit) for i in range(0, len(x), BLOCK)]
         return np.concatenate([b[:, 1:].max(axis=1) + gain >= b[:, OUTSIDE] for b in blocks]) if blocks else np.zeros(0, bool)
 
     def viterbi(self, x: np.ndarray) -> list[int]:
