@@ -214,7 +214,7 @@ class Field:
         """
         gain = 2 * max(0.0, float(self.move.max() - self.move[OUTSIDE, OUTSIDE]))
         # Not a matrix product: its threads would compete with the other tasks for cores.
-        blocks = [np.einsum("ij,jk->ik", x[i : i + BLOCK], self.emit) for i in range(0, len(x), BLOCK)]
+        blocks = [np.einsum("ij,jk->ik", x[i : i + BLOCK].astype(float), self.emit) for i in range(0, len(x), BLOCK)]
         return np.concatenate([b[:, 1:].max(axis=1) + gain >= b[:, OUTSIDE] for b in blocks]) if blocks else np.zeros(0, bool)
 
     def viterbi(self, x: np.ndarray) -> list[int]:
