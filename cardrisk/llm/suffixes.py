@@ -2,8 +2,9 @@
 
 No single suffix array can hold a large corpus. Every 50-byte string holds an anchor, the 24 bytes
 with the smallest hash in it, and equal strings hold the same one. Anchors that occur once need no
-more work. The text around each of the others goes to a bucket, where an enhanced suffix array lists
-all maximal repeats.
+more work. Inside a copied passage an anchor stands in the same text everywhere, which a hash of that
+text tells: all but the first document lose it. Only where the texts around an anchor differ, at the
+ends of copies, does one of each go to a bucket, where an enhanced suffix array lists all maximal repeats.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from cardrisk.llm.exchange import Places, documents, matched, n_buckets, runs
 from cardrisk.llm.frames import map_slices
 from cardrisk.llm.shingles import MIX, scrambled
+from cardrisk.session import stored
 
 LENGTH, ANCHOR = 50, 24
 STARTS = LENGTH - ANCHOR + 1  # strings around an anchor, by their first byte
@@ -24,6 +26,7 @@ PIECE = STARTS - 1 + LENGTH  # bytes that these strings cover
 CHUNK, PART = 1 << 15, 1 << 13  # bytes and pieces worked on at once
 OUTSIDE = 0xFF  # never a byte of UTF-8: stands for what lies beyond a document
 RANDOM = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64)
+HALF = np.uint64(2**32 - 1)
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -60,45 +63,74 @@ def anchors_in(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, h[at]
 
 
+def around(text: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The PIECE bytes around each anchor; ``before`` and ``after`` count its document's bytes there, and the rest is OUTSIDE."""
+    out = np.lib.stride_tricks.sliding_window_view(np.pad(text, (STARTS - 1, LENGTH), constant_values=OUTSIDE), PIECE)[at]
+    edge = np.flatnonzero((before < STARTS - 1) | (after < LENGTH))
+    column = np.arange(PIECE) - (STARTS - 1)
+    out[edge] = np.where((column < -before[edge, None]) | (column >= after[edge, None]), OUTSIDE, out[edge])
+    return out
+
+
 def anchors(batch: pa.RecordBatch) -> Places:
-    """The anchors of all strings of LENGTH bytes, each hash once; further places of it have matched."""
+    """The anchors of all strings of LENGTH bytes, by half a hash of their own and half a hash of the text around them.
+
+    Where both are equal, only those of the first document go on; the others have matched.
+    """
     ids, sizes, text = raw(batch)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+    ends = np.cumsum(sizes)
+    left = np.repeat(ends, sizes) - np.arange(len(text))
     parts = [(start, anchors_in(text[start : start + CHUNK + LENGTH - 1], left[start:])) for start in range(0, max(len(text) - LENGTH + 1, 0), CHUNK)]
     at = np.concatenate([np.zeros(0, np.int64), *(start + a for start, (a, _) in parts)])
-    keys = np.concatenate([np.zeros(0, np.uint64), *(h for _, (_, h) in parts)])
+    route = np.concatenate([np.zeros(0, np.uint64), *(h for _, (_, h) in parts)])
     at, once = np.unique(at, return_index=True)
-    keys = keys[once]
-    order, run, first = runs(keys)
-    count = np.diff(np.append(first, len(keys)))
-    once = np.sort(order[first])
-    return Places(ids, sizes, keys[once], (keys[once] >> np.uint64(32)).astype(np.uint32), at[once], at[order[count[run] > 1]])
+    route = route[once]
+    doc = np.searchsorted(ends, at, side="right")
+    before, after = at - (ends - sizes)[doc], left[at]
+    texts = [word_digest(around(text, *(x[i : i + PART] for x in (at, before, after)))) for i in range(0, len(at), PART)]
+    keys = (route & ~HALF) | (np.concatenate([np.zeros(0, np.uint64), *texts]) & HALF)
+    done = copies(keys, ids[doc])[0]
+    return Places(ids, sizes, route[~done], keys[~done], at[~done], at[done])
 
 
-def repeated(keys: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, int]:
-    order, run, first = runs(keys)
-    count = np.diff(np.append(first, len(keys)))
-    return np.sort(order[(count > 1)[run]]), 0
+def copies(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an earlier document has the same key, and whether there are other keys of the same anchor."""
+    order, run, first = runs(keys, doc)
+    later, several = np.zeros((2, len(keys)), bool)
+    if len(keys):
+        later[order] = doc[order] > doc[order[first]][run]
+        own = keys[order[first]] & ~HALF
+        same = own[1:] == own[:-1]
+        several[order] = (np.append(same, False) | np.append(False, same))[run]
+    return later, several
+
+
+def repeated(keys: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors that need no more work because an earlier document has all the text around them (1), and those that need some (0)."""
+    later, several = copies(keys, doc)
+    hit = np.flatnonzero(later | several)
+    return hit, later[hit].astype(np.int32)
 
 
 def pieces(batch: pa.RecordBatch) -> Places:
-    """The text around every repeated anchor. Of equal pieces, only those of the first document go on."""
+    """The text around every anchor that stands in different ones."""
     ids, sizes, text = raw(batch)
     ends = np.cumsum(sizes)
     lists = batch.column("at")
-    at = np.sort(lists.flatten().to_numpy() + np.repeat(ends - sizes, lists.value_lengths().to_numpy()))
+    found = np.sort(lists.flatten().to_numpy() + 2 * np.repeat(ends - sizes, lists.value_lengths().to_numpy()))
+    done, at = (found[found % 2 == side] // 2 for side in (1, 0))
     doc = np.searchsorted(ends, at, side="right")
-    around = np.lib.stride_tricks.sliding_window_view(np.pad(text, (STARTS - 1, LENGTH), constant_values=OUTSIDE), PIECE)[at]
-    before, after = at - (ends - sizes)[doc], ends[doc] - at
-    edge = np.flatnonzero((before < STARTS - 1) | (after < LENGTH))
-    column = np.arange(PIECE) - (STARTS - 1)
-    around[edge] = np.where((column < -before[edge, None]) | (column >= after[edge, None]), OUTSIDE, around[edge])
-    order, run, first = runs(digest(around), ids[doc])
-    done = np.zeros(len(at), bool)
-    done[order] = ids[doc][order] > ids[doc][order[first]][run]
-    done[edge] = False
-    route = digest(around[~done, STARTS - 1 : LENGTH])
-    return Places(ids, sizes, route, around[~done].view(f"V{PIECE}").ravel(), at[~done], at[done])
+    texts = around(text, at, at - (ends - sizes)[doc], ends[doc] - at)
+    return Places(ids, sizes, digest(texts[:, STARTS - 1 : LENGTH]), texts.view(f"V{PIECE}").ravel(), at, done)
+
+
+def word_digest(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of PIECE bytes, four bytes at a time."""
+    words = rows.view(np.uint32)
+    total = np.zeros(len(rows), np.uint64)
+    for k in range(words.shape[1]):
+        total += scrambled(words[:, k] * MIX[20 + k] + MIX[k])
+    return scrambled(total)
 
 
 def digest(rows: np.ndarray) -> np.ndarray:
@@ -213,7 +245,7 @@ def earlier_strings(docs: DataFrame) -> DataFrame:
     """``doc_id, at``: runs of bytes covered by strings of earlier documents, as ``anchor * 4096 + start * 128 + length``, the
     start counted from STARTS - 1 bytes before the anchor."""
     n = n_buckets(docs)
-    known = matched(docs, n, anchors, "u4", repeated)
+    known = stored(matched(docs, n, anchors, "u8", repeated, scale=2, whole=1), "anchors")
     return matched(docs.join(known, "doc_id"), 2 * n, pieces, f"V{PIECE}", overlaps, scale=4096, whole=PIECE)
 
 
