@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,15 +67,17 @@ def fold(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
 
 
-def first_by_hash(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, the first in a hash order of ``key``: the same ones on every run.
+def first_by_hash(rows: DataFrame, key: str, max_rows: int, where: Column | None = None) -> DataFrame:
+    """At most ``max_rows`` of the rows that ``where`` holds for, the first in a hash order of ``key``: the same ones on every run.
 
-    Of a large table only about twice as many rows are sorted, so no task gathers more.
+    Of a large table only about twice as many rows are sorted, so no task gathers more. A costly ``where`` is
+    judged once for each row, to count them, and then only for rows that the order leaves.
     """
-    order, n = F.xxhash64(key), rows.count()
+    where = F.lit(True) if where is None else where
+    order, n = F.xxhash64(key), rows.where(where).count()
     if n > 4 * max_rows:
         rows = rows.where(order < F.lit(-(2**63) + 2**65 * max_rows // n))
-    return rows.orderBy(order, key).limit(max_rows)
+    return rows.where(where).orderBy(order, key).limit(max_rows)
 
 
 def training_labels(labels: DataFrame, label: str, max_rows: int | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 #: Holds in every text that one of KINDS matches.
-ANY_KIND = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
+ANY_KIND = r"""(?=[PSTApsta])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 #: How secrets occur that no pattern knows; the field learns from made-up ones in these places.
 SECRET_PLACES = (
     "Authorization: Bearer {}", "authorization: bearer {}", "curl -H 'Authorization: Bearer {}'", "Bearer {}",
@@ -316,11 +316,11 @@ def fit(docs: DataFrame, max_docs: int = 2000) -> Field | None:
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(PIECE))
     pieces = F.when(F.length(text) <= PIECE, F.array(text)).otherwise(F.transform(starts, lambda at: F.substring(text, at, F.lit(PIECE))))
     texts = docs.select(F.explode(pieces).alias("text")).where("text <> ''")
-    first = lambda rows: [row.text for row in first_by_hash(rows, "text", max_docs).toLocalIterator()]
-    sample = first(texts.where(F.col("text").rlike("[0-9]"))) or first(texts)
+    first = lambda where=None: [row.text for row in first_by_hash(texts, "text", max_docs, where).toLocalIterator()]
+    sample = first(F.col("text").rlike("[0-9]")) or first()
     if not sample:
         return None
-    known = first(texts.where(F.col("text").rlike(ANY_KIND)))
+    known = first(F.col("text").rlike(ANY_KIND))
     runs, plain = [], {}
     for text in dict.fromkeys(sample + known):
         for x, y, rare in tagged(text):
