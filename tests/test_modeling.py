@@ -91,6 +91,13 @@ def test_held_folds_are_neither_fitted_nor_oversampled(spark, labelled_sample):
     assert len(found) == 6 and all(0 <= r.ap <= 1 for r in found)
 
 
+def test_every_fit_has_a_task_of_its_own_and_the_largest_starts_first(spark):
+    rows = spark.range(3000).select(F.concat(F.lit("s"), F.floor(F.sqrt("id") / 14)).alias("setting"), (F.col("id") % 5).cast("int").alias("fold"))
+    parts = se.in_own_parts(rows, ["setting", "fold"]).groupBy(F.spark_partition_id().alias("at")).agg(F.countDistinct("setting", "fold").alias("fits"), F.count("*").alias("n")).orderBy("at").collect()
+    assert len(parts) == rows.distinct().count() == 20 and {p.fits for p in parts} == {1}
+    assert [p.n for p in parts] == sorted((p.n for p in parts), reverse=True) and sum(p.n for p in parts) == 3000
+
+
 def test_fraud_model_is_trained_in_steps_that_a_restart_takes_up(spark, sf001, tmp_path, monkeypatch):
     assert inspect.signature(mo.train_fraud_model).parameters["n_trials"].default == 50
     few = lambda rng: {**se.sample_params(rng), "trees": 20}
